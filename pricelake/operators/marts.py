@@ -139,17 +139,17 @@ def retail_distribution_margin(state_week: DataFrame, distribution: DataFrame |
 # Exact-moment statistics mirror ``functions.stats``: integer sums of
 # thousandths, one division for the mean, integer moments for the variance.
 
-def _moments_sql(x: str) -> str:
+def moments_sql(x: str) -> str:
     u = f"CAST({x} * 1000 AS DECIMAL(38,0))"
     return f"count({x}) AS p_n, sum({u}) AS p_s1, sum({u} * {u}) AS p_s2"
 
 
-_MEAN_SQL = "CASE WHEN p_n > 0 THEN CAST(p_s1 AS DOUBLE) / (CAST(p_n AS DOUBLE) * 1000.0) END"
-_STDDEV_SQL = ("CASE WHEN p_n > 1 THEN sqrt(CAST(CAST(p_n AS DECIMAL(38,0)) * p_s2 - p_s1 * p_s1 AS DOUBLE)"
+MEAN_SQL = "CASE WHEN p_n > 0 THEN CAST(p_s1 AS DOUBLE) / (CAST(p_n AS DOUBLE) * 1000.0) END"
+STDDEV_SQL = ("CASE WHEN p_n > 1 THEN sqrt(CAST(CAST(p_n AS DECIMAL(38,0)) * p_s2 - p_s1 * p_s1 AS DOUBLE)"
                " / ((CAST(p_n AS DOUBLE) * CAST(p_n - 1 AS DOUBLE)) * 1000000.0)) END")
 
 
-def _round_ratio_sql(num: str, den: str, places: int) -> str:
+def round_ratio_sql(num: str, den: str, places: int) -> str:
     """num / den of two 3-place decimals, rounded half away from zero, exactly."""
     scale = 10 ** places
     n, d = f"CAST({num} * 1000 AS HUGEINT)", f"CAST({den} * 1000 AS HUGEINT)"
@@ -158,25 +158,25 @@ def _round_ratio_sql(num: str, den: str, places: int) -> str:
 
 
 WEEKLY_STATE_PRICES_SQL = f"""
-SELECT data_inicial, data_final, uf_sigla, produto, {_MEAN_SQL} AS preco_medio_uf,
-       preco_minimo_uf, preco_maximo_uf, {_STDDEV_SQL} AS desvio_padrao_uf, n_municipios
-FROM (SELECT data_inicial, data_final, uf_sigla, produto, {_moments_sql('preco_medio_revenda')},
+SELECT data_inicial, data_final, uf_sigla, produto, {MEAN_SQL} AS preco_medio_uf,
+       preco_minimo_uf, preco_maximo_uf, {STDDEV_SQL} AS desvio_padrao_uf, n_municipios
+FROM (SELECT data_inicial, data_final, uf_sigla, produto, {moments_sql('preco_medio_revenda')},
              min(preco_minimo_revenda) AS preco_minimo_uf, max(preco_maximo_revenda) AS preco_maximo_uf,
              count(*) AS n_municipios
       FROM ({RESOLVED_ONLY_SQL}) r GROUP BY ALL) g
 """
 
 NATIONAL_PRICE_SERIES_SQL = f"""
-SELECT data_inicial, produto, {_MEAN_SQL} AS preco_medio_brasil, preco_minimo_brasil, preco_maximo_brasil
-FROM (SELECT data_inicial, produto, {_moments_sql('preco_medio_revenda')},
+SELECT data_inicial, produto, {MEAN_SQL} AS preco_medio_brasil, preco_minimo_brasil, preco_maximo_brasil
+FROM (SELECT data_inicial, produto, {moments_sql('preco_medio_revenda')},
              min(preco_minimo_revenda) AS preco_minimo_brasil, max(preco_maximo_revenda) AS preco_maximo_brasil
       FROM ({RESOLVED_ONLY_SQL}) r GROUP BY ALL) g
 ORDER BY data_inicial NULLS FIRST, produto NULLS FIRST
 """
 
 PRODUCT_WEEK_STATS_SQL = f"""
-SELECT produto, data_inicial, {_MEAN_SQL} AS media_produto_semana, {_STDDEV_SQL} AS desvio_produto_semana
-FROM (SELECT produto, data_inicial, {_moments_sql('preco_medio_revenda')}
+SELECT produto, data_inicial, {MEAN_SQL} AS media_produto_semana, {STDDEV_SQL} AS desvio_produto_semana
+FROM (SELECT produto, data_inicial, {moments_sql('preco_medio_revenda')}
       FROM ({RESOLVED_ONLY_SQL}) r GROUP BY ALL) g
 """
 
@@ -198,7 +198,7 @@ PRICE_DISPERSION_SQL = f"""
 SELECT codigo_ibge, nome_municipio_ibge, uf_sigla, produto, data_inicial, preco_medio_revenda,
        desvio_padrao_revenda,
        CASE WHEN preco_medio_revenda > 0 AND desvio_padrao_revenda IS NOT NULL
-            THEN {_round_ratio_sql('desvio_padrao_revenda', 'preco_medio_revenda', 4)} END
+            THEN {round_ratio_sql('desvio_padrao_revenda', 'preco_medio_revenda', 4)} END
          AS coeficiente_variacao
 FROM ({RESOLVED_ONLY_SQL}) r
 """
@@ -207,7 +207,7 @@ RETAIL_DISTRIBUTION_MARGIN_SQL = f"""
 WITH retail AS (
   SELECT data_inicial, uf_sigla, produto,
          CAST((CAST(2 * p_s1 + p_n AS HUGEINT) // CAST(2 * p_n AS HUGEINT)) / 1000 AS DECIMAL(10,3)) AS preco_medio_revenda
-  FROM (SELECT data_inicial, data_final, uf_sigla, produto, {_moments_sql('preco_medio_revenda')}
+  FROM (SELECT data_inicial, data_final, uf_sigla, produto, {moments_sql('preco_medio_revenda')}
         FROM ({RESOLVED_ONLY_SQL}) r GROUP BY ALL) g
 ), joined AS (
   SELECT r.data_inicial, r.uf_sigla, r.produto, r.preco_medio_revenda,
@@ -218,7 +218,7 @@ WITH retail AS (
 SELECT data_inicial, uf_sigla, produto, preco_medio_revenda, preco_medio_distribuicao,
        CAST(preco_medio_revenda - preco_medio_distribuicao AS DECIMAL(10,3)) AS margem_absoluta,
        CASE WHEN preco_medio_distribuicao <> 0
-            THEN {_round_ratio_sql('(preco_medio_revenda - preco_medio_distribuicao)', 'preco_medio_distribuicao', 4)}
+            THEN {round_ratio_sql('(preco_medio_revenda - preco_medio_distribuicao)', 'preco_medio_distribuicao', 4)}
        END AS margem_relativa
 FROM joined
 """
