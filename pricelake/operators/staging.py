@@ -142,7 +142,7 @@ def parse_optional_decimals(bronze: DataFrame, value_col: str = "margem_media_re
 # stored tables registered as views under their names. Tests compare the
 # DataFrame results with them.
 
-def _key_sql(x: str) -> str:
+def key_sql(x: str) -> str:
     """name_key in SQL: fold accents, lower-case, collapse and trim white space."""
     return (f"regexp_replace(regexp_replace(lower(strip_accents({x})), "
             f"'[ \\t\\r\\n\\f]+', ' ', 'g'), '^ | $', '', 'g')")
@@ -177,20 +177,20 @@ FROM municipality_snapshots
 """
 
 STAGED_MUNICIPALITIES_SQL = f"""
-SELECT codigo_ibge, nome_municipio, {_key_sql('nome_municipio')} AS nome_municipio_normalizado,
+SELECT codigo_ibge, nome_municipio, {key_sql('nome_municipio')} AS nome_municipio_normalizado,
        uf_sigla, uf_nome, regiao
 FROM ({FLATTENED_MUNICIPALITIES_SQL}) f
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM municipality_snapshots)
 """
 
 STATE_NAMES_SQL = f"""
-SELECT uf_nome, uf_sigla, {_key_sql('uf_nome')} AS uf_key FROM state_names
+SELECT uf_nome, uf_sigla, {key_sql('uf_nome')} AS uf_key FROM state_names
 """
 
 STATE_CODES_SQL = f"""
 SELECT e.estado, s.uf_sigla
 FROM (SELECT DISTINCT estado FROM weekly_prices_raw WHERE fonte = 'semanal_revenda') e
-LEFT JOIN ({STATE_NAMES_SQL}) s ON {_key_sql('e.estado')} = s.uf_key
+LEFT JOIN ({STATE_NAMES_SQL}) s ON {key_sql('e.estado')} = s.uf_key
 """
 
 STAGED_WEEKLY_PRICES_SQL = f"""
@@ -200,7 +200,7 @@ SELECT CAST(b.data_inicial AS DATE) AS data_inicial,
        upper(trim(b.estado)) AS uf_nome_raw,
        s.uf_sigla,
        upper(trim(b.municipio)) AS nome_municipio_raw,
-       {_key_sql('b.municipio')} AS nome_municipio_normalizado,
+       {key_sql('b.municipio')} AS nome_municipio_normalizado,
        upper(trim(b.produto)) AS produto,
        CAST(b.numero_de_postos_pesquisados AS INTEGER) AS numero_postos_pesquisados,
        trim(b.unidade_de_medida) AS unidade_medida,
@@ -213,12 +213,12 @@ SELECT CAST(b.data_inicial AS DATE) AS data_inicial,
        b._source_file,
        CAST(b._ingested_at AS TIMESTAMP) AS ingested_at
 FROM weekly_prices_raw b
-LEFT JOIN ({STATE_NAMES_SQL}) s ON {_key_sql('b.estado')} = s.uf_key
+LEFT JOIN ({STATE_NAMES_SQL}) s ON {key_sql('b.estado')} = s.uf_key
 WHERE b.fonte = 'semanal_revenda'
 """
 
 TOWN_NAME_KEYS_SQL = f"""
-SELECT DISTINCT municipio, {_key_sql('municipio')} AS name_key
+SELECT DISTINCT municipio, {key_sql('municipio')} AS name_key
 FROM weekly_prices_raw WHERE municipio IS NOT NULL AND fonte = 'semanal_revenda'
 """
 
