@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import analytics, marts, resolve
+from pricelake.operators import analytics, audit, fuzzy, marts, resolve
 from pricelake.operators.marts import (
     NATIONAL_PRICE_SERIES_SQL,
     WEEKLY_STATE_PRICES_SQL,
@@ -19,7 +19,8 @@ from pricelake.operators.marts import (
 )
 from pricelake.operators.quality import ACCEPTED_PRODUCTS
 from pricelake.operators.resolve import DEDUPED_WEEKS_SQL, RESOLVED_ONLY_SQL
-from pricelake.plans.weekly import resolved_prices, resolved_rows, weekly_inputs
+from pricelake.plans.weekly import resolved_prices, resolved_rows, staged_dimension, weekly_inputs
+from pricelake.sources.tables import read_table
 
 
 def _state_week(spark: SparkSession, root: str) -> DataFrame:
@@ -151,3 +152,17 @@ FROM (SELECT date_trunc('month', data_inicial)::DATE AS month, uf_sigla, produto
 
 def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     return analytics.iterative_outlier_trim(resolved_prices(weekly_inputs(spark, root)))
+
+
+def fuzzy_town_match(spark: SparkSession, root: str) -> DataFrame:
+    inputs = weekly_inputs(spark, root)
+    report = resolve.unresolved_town_report(resolved_rows(inputs))
+    return fuzzy.fuzzy_town_match(report, staged_dimension(inputs))
+
+
+def ingestion_audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.ingestion_audit_summary(read_table(spark, root, "ingestion_log"))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit.schema_drift_report(read_table(spark, root, "ingestion_log"))
