@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake.operators import analytics, audit, fuzzy, marts, resolve
+from pricelake.operators import analytics, audit, forecast, fuzzy, marts, resolve
 from pricelake.operators.marts import (
     NATIONAL_PRICE_SERIES_SQL,
     WEEKLY_STATE_PRICES_SQL,
@@ -154,6 +154,10 @@ def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     return analytics.iterative_outlier_trim(resolved_prices(weekly_inputs(spark, root)))
 
 
+def forecast_state_prices(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_last_weeks(_state_week(spark, root))
+
+
 def fuzzy_town_match(spark: SparkSession, root: str) -> DataFrame:
     inputs = weekly_inputs(spark, root)
     report = resolve.unresolved_town_report(resolved_rows(inputs))
