@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType
 
 from pricelake.functions.stats import mean_from_moments, moment_aggs, unscaled
 from pricelake.operators.quality import ACCEPTED_PRODUCTS
+from pricelake.sources.lookups import bounded_broadcast
 
 ETHANOL = "ETANOL HIDRATADO"
 GASOLINE = "GASOLINA COMUM"
@@ -170,7 +171,9 @@ def iterative_outlier_trim(resolved: DataFrame, k: int = 3, min_rows: int = 3,
               .withColumn("active", F.lit(True)).withColumn("rounds", F.lit(0))).checkpoint()
 
     def within(state: DataFrame) -> DataFrame:
-        return hist.join(state, keys, "inner").where(F.col("u").between(F.col("lo"), F.col("hi")))
+        # The group table is checkpointed, so its size check is a cheap count.
+        return hist.join(bounded_broadcast(state), keys, "inner") \
+            .where(F.col("u").between(F.col("lo"), F.col("hi")))
 
     for _ in range(max_rounds):
         active = groups.where("active").select(*keys, "lo", "hi")

@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType, StringType, Str
 
 from pricelake.functions.stats import mean_from_moments, moment_aggs, stddev_from_moments
 from pricelake.operators.resolve import RESOLVED_ONLY_SQL
+from pricelake.sources.lookups import bounded_broadcast
 
 PRICE = DecimalType(10, 3)
 
@@ -64,10 +65,14 @@ def price_zscores(resolved: DataFrame) -> DataFrame:
 
     Rows with a null product or week drop out of the inner join. z is rounded
     half away from zero to 3 places, null unless the deviation is above 0.
-    The statistics table has one row per product and week; adaptive
-    execution broadcasts it once its measured size is small.
+
+    Two passes, no shuffle of the rows: the statistics (one row per product
+    and week, from partial aggregates) are materialised by a checkpoint, then
+    broadcast after a size check and joined back to every row. A window over
+    (product, week) would instead shuffle every row and hold a whole
+    nationwide group in one task.
     """
-    stats = product_week_stats(resolved)
+    stats = bounded_broadcast(product_week_stats(resolved).checkpoint())
     rows = resolved.select("codigo_ibge", "nome_municipio_ibge", "uf_sigla", "produto",
                            "data_inicial", "preco_medio_revenda")
     joined = rows.join(stats, ["produto", "data_inicial"], "inner")

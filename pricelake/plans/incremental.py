@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from pricelake.operators import marts
 from pricelake.plans.landing import read_optional_parquet
+from pricelake.sources.lookups import bounded_broadcast
 
 STATE_MART_KEYS = ["data_inicial", "data_final", "uf_sigla", "produto"]
 
@@ -86,7 +87,7 @@ def upsert_state_mart(spark: SparkSession, root: str, all_resolved: DataFrame, n
     products), so the semi and anti joins against it broadcast once measured
     small.
     """
-    touched = _touched(new_resolved, STATE_MART_KEYS).checkpoint()
+    touched = bounded_broadcast(_touched(new_resolved, STATE_MART_KEYS).checkpoint())
     affected = all_resolved.join(touched, _null_safe_keys(all_resolved, touched, STATE_MART_KEYS), "left_semi")
     recomputed = marts.weekly_state_prices(affected)
     current = read_state_mart(spark, root)

@@ -30,14 +30,23 @@ TOWN_ALIASES_SCHEMA = StructType([
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
 
-    The count runs on the lookup alone (a small scan). Beyond the bound the
-    frame is returned unmarked and Spark plans a shuffle join instead.
+    The count runs on the lookup alone (a small scan), once per lookup plan
+    and application: the answer is remembered by the plan's semantic hash.
+    Beyond the bound the frame is returned unmarked and Spark plans a shuffle
+    join instead (which adaptive execution may still convert at run time).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def load_state_names(states: DataFrame) -> DataFrame:
