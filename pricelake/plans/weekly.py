@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import marts, resolve, staging
+from pricelake.operators import marts, quality, resolve, staging
+from pricelake.session import work_dir
 from pricelake.sources import dimension, lookups
 from pricelake.sources.tables import read_table
 
@@ -57,8 +58,12 @@ def load_state_names(spark: SparkSession, root: str) -> DataFrame:
     return lookups.load_state_names(read_table(spark, root, "state_names"))
 
 
-def load_town_aliases(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.load_town_aliases(read_table(spark, root, "town_aliases"))
+def load_town_aliases(spark: SparkSession, root: str, failures: str | None = None) -> DataFrame:
+    """The typed alias dictionary; entries missing key or code are stored as check failures."""
+    aliases = lookups.load_town_aliases(read_table(spark, root, "town_aliases"))
+    quality.check_alias_entries(aliases).write.mode("overwrite") \
+        .parquet(failures or work_dir(spark, "alias-entry-failures"))
+    return aliases
 
 
 def flatten_municipalities(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +94,11 @@ def parse_optional_decimals(spark: SparkSession, root: str) -> DataFrame:
     return staging.parse_optional_decimals(weekly_inputs(spark, root).bronze)
 
 
-def find_cast_failures(spark: SparkSession, root: str) -> DataFrame:
-    return staging.find_cast_failures(weekly_inputs(spark, root).bronze)
+def find_cast_failures(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Bronze rows whose strict fields will not cast, kept as a quarantine table."""
+    path = quarantine or work_dir(spark, "cast-failures")
+    staging.find_cast_failures(weekly_inputs(spark, root).bronze).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- resolution --------------------------------------------------------------

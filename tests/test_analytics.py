@@ -8,7 +8,7 @@ from fractions import Fraction
 
 import pytest
 
-from conftest import data_dir, duck_rows
+from rowcompare import data_dir, duck_rows
 from pricelake.operators import analytics, fuzzy, stations
 from pricelake.operators.marts import WEEKLY_STATE_PRICES_SQL
 from pricelake.operators.resolve import RESOLVED_ONLY_SQL, UNRESOLVED_TOWN_REPORT_SQL

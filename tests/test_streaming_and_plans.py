@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import assert_same_rows, data_dir
+from rowcompare import assert_same_rows, data_dir
 from pricelake.operators import marts
 from pricelake.plans import weekly
 from pricelake.sources import bronze
