@@ -9,11 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Fact tables whose row-level parsing is worth spreading over all cores.
+FACT_TABLES = {"weekly_prices_raw", "station_prices_raw", "price_file_lines"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits.
+
+    A large table arrives in many splits (files x row groups) and is left as
+    it is. A table stored as a few large row groups scans in a few tasks,
+    leaving the per-row parsing on a few cores; a round-robin repartition to
+    the default parallelism fixes that at the cost of one small shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """The Parquet table ``name`` under ``root`` (fact tables spread over cores)."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in FACT_TABLES else df
