@@ -28,7 +28,8 @@ def schema_drift_report(log: DataFrame) -> DataFrame:
     per_list = (log.groupBy("fonte", "schema_detected")
                 .agg(F.count(F.lit(1)).alias("files"),
                      F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
-    rank = Window.partitionBy("fonte").orderBy(F.col("files").desc(), F.col("first_seen").asc())
+    rank = Window.partitionBy("fonte").orderBy(F.col("files").desc(), F.col("first_seen").asc(),
+                                               F.array_join("schema_detected", ",").asc())
     common = (per_list.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") == 1)
               .select("fonte", F.col("schema_detected").alias("_common")))
     joined = per_list.join(common, "fonte", "left")
@@ -50,7 +51,8 @@ WITH per_list AS (
   FROM ingestion_log GROUP BY fonte, schema_detected
 ), common AS (
   SELECT fonte, schema_detected AS common_list FROM (
-    SELECT *, row_number() OVER (PARTITION BY fonte ORDER BY files DESC, first_seen ASC) AS r FROM per_list)
+    SELECT *, row_number() OVER (PARTITION BY fonte ORDER BY files DESC, first_seen ASC,
+                                 array_to_string(schema_detected, ',') ASC) AS r FROM per_list)
   WHERE r = 1
 )
 SELECT p.fonte, p.schema_detected, p.files, p.first_seen, p.last_seen,
