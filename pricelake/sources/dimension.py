@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 DIMENSION_COLUMNS = ["codigo_ibge", "nome_municipio", "uf_sigla", "uf_nome", "regiao"]
 
@@ -47,6 +47,57 @@ def flatten_municipalities(
     )
 
 
+def _region_schema() -> StructType:
+    return StructType([StructField("id", LongType()), StructField("sigla", StringType()),
+                       StructField("nome", StringType())])
+
+
+def _state_schema() -> StructType:
+    return StructType([StructField("id", LongType()), StructField("sigla", StringType()),
+                       StructField("nome", StringType()), StructField("regiao", _region_schema())])
+
+
+# The landed municipality list as the official API publishes it (an array of
+# town objects; note the upper-case ``UF`` and hyphenated region names).
+MUNICIPALITIES_JSON_SCHEMA = StructType([
+    StructField("id", LongType()),
+    StructField("nome", StringType()),
+    StructField("microrregiao", StructType([
+        StructField("id", LongType()), StructField("nome", StringType()),
+        StructField("mesorregiao", StructType([
+            StructField("id", LongType()), StructField("nome", StringType()),
+            StructField("UF", _state_schema())]))])),
+    StructField("regiao-imediata", StructType([
+        StructField("id", LongType()), StructField("nome", StringType()),
+        StructField("regiao-intermediaria", StructType([
+            StructField("id", LongType()), StructField("nome", StringType()),
+            StructField("UF", _state_schema())]))])),
+])
+
+
+def read_municipalities_json(spark: SparkSession, path: str, snapshot_date=None) -> DataFrame:
+    """Landed JSON town list (a multi-line array) with an explicit nested schema.
+
+    Returns the stored shape that ``flatten_municipalities`` reads: the
+    immediate-region branch renamed to ``regiao_imediata.regiao_intermediaria``
+    and, when given, the ``snapshot_date`` of the landing day. Missing keys
+    read as null, so the fallback rule applies to them.
+    """
+    raw = spark.read.schema(MUNICIPALITIES_JSON_SCHEMA).option("multiLine", True).json(path)
+    immediate = F.col("`regiao-imediata`")
+    intermediate = immediate.getField("regiao-intermediaria")
+    out = raw.select(
+        "id", "nome", "microrregiao",
+        F.when(immediate.isNotNull(), F.struct(
+            immediate.getField("id").alias("id"), immediate.getField("nome").alias("nome"),
+            F.when(intermediate.isNotNull(), F.struct(
+                intermediate.getField("id").alias("id"), intermediate.getField("nome").alias("nome"),
+                intermediate.getField("UF").alias("uf"))).alias("regiao_intermediaria"))).alias("regiao_imediata"))
+    if snapshot_date is not None:
+        out = out.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
+    return out
+
+
 def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """Rows of the greatest snapshot day only.
 
