@@ -67,10 +67,12 @@ def parse_optional_decimal(c: Column | str, precision: int = 10, scale: int = 3,
 
 
 def parse_comma_decimal(c: Column | str, precision: int = 10, scale: int = 3) -> Column:
-    """Decimal text with one comma or one dot as separator; else null."""
-    trimmed = F.trim(_col(c))
-    ok = trimmed.rlike(r"^[+-]?[0-9]*[.,]?[0-9]*$") & trimmed.rlike("[0-9]")
-    return F.when(ok, parse_decimal(F.translate(trimmed, ",", "."), precision, scale))
+    """Decimal text with one comma or one dot as separator; else null.
+
+    The comma becomes a dot and the text must then be one plain decimal, so
+    a value carrying both separators (``6.520,00``) is rejected.
+    """
+    return parse_decimal(F.translate(_col(c), ",", "."), precision, scale)
 
 
 def strict(parsed: Column, raw: Column | str, field: str) -> Column:

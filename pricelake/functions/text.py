@@ -22,9 +22,16 @@ KEY_WHITESPACE = " \t\r\n\f"
 # are "trimmed" the way a spreadsheet reader would.
 _PY_SPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-# Unicode space separators (category Zs): what SQL engines' trim removes when
-# they trim "spaces" Unicode-aware. Tabs and line breaks are kept.
-_SPACE_SEPARATOR_CLASS = "\\p{Zs}"
+
+def _space_separators() -> str:
+    """Every BMP character of Unicode category Zs (space separators), by rule."""
+    return "".join(chr(cp) for cp in range(0x10000)
+                   if not 0xD800 <= cp <= 0xDFFF and unicodedata.category(chr(cp)) == "Zs")
+
+
+# What SQL engines' Unicode-aware trim removes: space separators, a no-break
+# space included. Tabs and line breaks are kept.
+SPACE_SEPARATORS = _space_separators()
 
 
 def _is_mark(ch: str) -> bool:
@@ -73,13 +80,13 @@ def name_key(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     folded = F.lower(strip_accents(c))
     collapsed = F.regexp_replace(folded, "[ \\t\\r\\n\\f]+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.btrim(collapsed, F.lit(" "))
 
 
 def sql_trim(col: Column | str) -> Column:
     """Trim Unicode space separators at both ends, keeping tabs and line breaks."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{_SPACE_SEPARATOR_CLASS}+|{_SPACE_SEPARATOR_CLASS}+$", "")
+    return F.btrim(c, F.lit(SPACE_SEPARATORS))
 
 
 def strip_whitespace(col: Column | str) -> Column:
