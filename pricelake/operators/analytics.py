@@ -26,20 +26,37 @@ GASOLINE = "GASOLINA COMUM"
 ETHANOL_BREAK_EVEN = 0.7
 
 
-def week_over_week_change(series: DataFrame) -> DataFrame:
-    """Change of the national mean against the product's previous week present."""
-    rows = series.where(F.col("produto").isNotNull() & F.col("data_inicial").isNotNull())
-    w = Window.partitionBy("produto").orderBy("data_inicial")
+def week_over_week_change(series: DataFrame, series_keys: tuple[str, ...] = ("produto",),
+                          value: str = "preco_medio_brasil") -> DataFrame:
+    """Change of a weekly mean against the series' previous week present.
+
+    A series is one value of ``series_keys`` (the product for the national
+    series; state and product for the state mart). Gaps are allowed: the
+    previous week is the latest earlier week present.
+    """
+    keys = list(series_keys)
+    cond = F.col("data_inicial").isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    rows = series.where(cond)
+    w = Window.partitionBy(*keys).orderBy("data_inicial")
     prev_week = F.lag("data_inicial").over(w)
-    prev_price = F.lag("preco_medio_brasil").over(w)
-    out = rows.select("produto", "data_inicial", "preco_medio_brasil",
-                      prev_week.alias("previous_week"), prev_price.alias("_prev"))
-    change = F.col("preco_medio_brasil") - F.col("_prev")
-    return out.select("produto", "data_inicial", "preco_medio_brasil", "previous_week",
-                      change.alias("change"),
+    prev_price = F.lag(value).over(w)
+    out = rows.select(*keys, "data_inicial", value, prev_week.alias("previous_week"), prev_price.alias("_prev"))
+    change = F.col(value) - F.col("_prev")
+    return out.select(*keys, "data_inicial", value, "previous_week", change.alias("change"),
                       F.when(F.col("_prev") != 0, change / F.col("_prev")).alias("change_pct"))
 
 
+def state_week_series(resolved: DataFrame) -> DataFrame:
+    """Mean town price per state, product and week start (one row per key)."""
+    rows = resolved.where(F.col("uf_sigla").isNotNull() & F.col("produto").isNotNull()
+                          & F.col("data_inicial").isNotNull())
+    return (rows.groupBy("uf_sigla", "produto", "data_inicial")
+            .agg(*moment_aggs("preco_medio_revenda", "p"))
+            .select("uf_sigla", "produto", "data_inicial", mean_from_moments("p").alias("preco_medio_uf")))
+
+
 def state_price_ranking(state_week: DataFrame) -> DataFrame:
     """Rank states cheapest first within each week and product (ties share a rank)."""
     rows = state_week.where(F.col("uf_sigla").isNotNull() & F.col("produto").isNotNull()

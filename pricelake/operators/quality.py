@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -133,6 +133,32 @@ def check_alias_entries(aliases: DataFrame) -> DataFrame:
             .where("bad").select("check_name", "nome_anp_normalizado", "uf_sigla", "codigo_ibge"))
 
 
+# Unit each product is priced in: cooking gas per 13 kg cylinder, natural gas
+# per cubic metre, liquid fuels per litre.
+EXPECTED_UNITS = {"GLP": "R$/13kg", "GNV": "R$/m3"}
+DEFAULT_UNIT = "R$/l"
+
+
+def expected_unit(product: Column) -> Column:
+    unit = F.lit(DEFAULT_UNIT)
+    for label, u in EXPECTED_UNITS.items():
+        unit = F.when(product.contains(label), F.lit(u)).otherwise(unit)
+    return unit
+
+
+def check_unit_consistency(staged: DataFrame) -> DataFrame:
+    """Staged rows whose unit is not the one their product is priced in.
+
+    A price in the wrong unit (a diesel row per 13 kg) is not comparable with
+    its neighbours in any mart. Null product or unit passes.
+    """
+    expected = expected_unit(F.col("produto"))
+    return (staged.where(F.col("produto").isNotNull() & F.col("unidade_medida").isNotNull()
+                         & (F.col("unidade_medida") != expected))
+            .select("_source_file", "nome_municipio_raw", "data_inicial", "produto", "unidade_medida",
+                    expected.alias("expected_unit")))
+
+
 def check_mart_keys(state_week: DataFrame, dispersion: DataFrame) -> DataFrame:
     """Gold rows with a missing key: state and product in the state mart, code in dispersion."""
     def missing(df: DataFrame, table: str, col: str) -> DataFrame:
@@ -262,3 +288,13 @@ FROM ({WEEKLY_STATE_PRICES_SQL}) w WHERE produto IS NULL
 UNION ALL SELECT 'mart_dispersao_municipio', 'codigo_ibge_not_null', 1
 FROM ({PRICE_DISPERSION_SQL}) d WHERE codigo_ibge IS NULL
 """
+
+UNIT_CONSISTENCY_FAILURES_SQL = f"""
+SELECT _source_file, nome_municipio_raw, data_inicial, produto, unidade_medida,
+       CASE WHEN contains(produto, 'GNV') THEN 'R$/m3' WHEN contains(produto, 'GLP') THEN 'R$/13kg'
+            ELSE 'R$/l' END AS expected_unit
+FROM ({STAGED_WEEKLY_PRICES_SQL}) s
+WHERE produto IS NOT NULL AND unidade_medida IS NOT NULL
+  AND unidade_medida <> CASE WHEN contains(produto, 'GNV') THEN 'R$/m3' WHEN contains(produto, 'GLP') THEN 'R$/13kg'
+                             ELSE 'R$/l' END
+"""

@@ -170,3 +170,28 @@ def ingestion_audit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.schema_drift_report(read_table(spark, root, "ingestion_log"))
+
+
+def state_week_over_week_change(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly change of each state's mean town price per product (gaps allowed).
+
+    The series has one value per state, product and week start: the mean of
+    that week's resolved town prices.
+    """
+    series = analytics.state_week_series(resolved_prices(weekly_inputs(spark, root)))
+    return analytics.week_over_week_change(series, ("uf_sigla", "produto"), "preco_medio_uf")
+
+
+STATE_WEEK_OVER_WEEK_CHANGE_SQL = f"""
+SELECT uf_sigla, produto, data_inicial, preco_medio_uf, previous_week,
+       preco_medio_uf - prev AS change,
+       CASE WHEN prev <> 0 THEN (preco_medio_uf - prev) / prev END AS change_pct
+FROM (SELECT uf_sigla, produto, data_inicial, preco_medio_uf,
+             lag(data_inicial) OVER (PARTITION BY uf_sigla, produto ORDER BY data_inicial) AS previous_week,
+             lag(preco_medio_uf) OVER (PARTITION BY uf_sigla, produto ORDER BY data_inicial) AS prev
+      FROM (SELECT uf_sigla, produto, data_inicial, {MEAN_SQL} AS preco_medio_uf
+            FROM (SELECT uf_sigla, produto, data_inicial, {moments_sql('preco_medio_revenda')}
+                  FROM ({RESOLVED_ONLY_SQL}) r
+                  WHERE uf_sigla IS NOT NULL AND produto IS NOT NULL AND data_inicial IS NOT NULL
+                  GROUP BY ALL)) s)
+"""

@@ -92,3 +92,7 @@ def store_failures(spark: SparkSession, root: str, out_root: str | None = None)
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def check_unit_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unit_consistency(_staged(weekly_inputs(spark, root)))
