@@ -16,6 +16,7 @@ from pricelake.sources import dimension
 
 
 def _town(code, name, micro_uf=None, immediate_uf=None):
+    """A made-up town record shaped like the official list (codes and names invented)."""
     record = {"id": code, "nome": name}
     if micro_uf is not None:
         record["microrregiao"] = {"id": 1, "nome": "M", "mesorregiao": {"id": 2, "nome": "Meso", "UF": micro_uf}}

@@ -16,7 +16,7 @@ PRICE_ROW = ("data_inicial date, data_final date, uf_sigla string, produto strin
 
 
 def prices(spark, rows):
-    """rows: (uf, product, mean price, deviation); week fixed, one town code per row."""
+    """Made-up resolved price rows: (uf, product, mean price, deviation), one town per row."""
     data = [(WEEK, END, uf, prod, 1000 + i, f"Town {i}", D(p) if p is not None else None,
              D(sd) if sd is not None else None,
              D(p) - 1 if p is not None else None, D(p) + 1 if p is not None else None)
