@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from pricelake.functions.stats import mean_from_moments, moment_aggs, stddev_from_moments
 from pricelake.operators import resolve, staging
+from pricelake.plans.landing import read_optional_parquet
 
 STATE_MART_KEYS = ["data_inicial", "data_final", "uf_sigla", "produto"]
 
@@ -69,11 +70,47 @@ def start_state_mart_stream(spark: SparkSession, bronze_dir: str, bronze_schema:
     return writer.start()
 
 
-def read_state_mart(spark: SparkSession, out_root: str) -> DataFrame:
-    """The mart as of the last completed batch: each group's latest partials, finished."""
-    updates = spark.read.parquet(f"{out_root.rstrip('/')}/updates")
+def _latest_partials(spark: SparkSession, out_root: str) -> tuple[DataFrame, int | None]:
+    """Each group's latest partials: the newest base snapshot plus later batches.
+
+    Batches are partition folders, so reading only those after the base is a
+    partition filter pruned at listing time.
+    """
+    root = out_root.rstrip("/")
+    # Batch ids are partition values; cast them so ordering is numeric
+    # whatever partition type inference the session uses.
+    updates = spark.read.parquet(f"{root}/updates").withColumn("batch_id", F.col("batch_id").cast("long"))
+    base = read_optional_parquet(spark, f"{root}/base")
+    upto = None
+    if base is not None:
+        base = base.withColumn("upto", F.col("upto").cast("long"))
+        upto = base.agg(F.max("upto")).collect()[0][0]
+        updates = updates.where(F.col("batch_id") > F.lit(upto)).unionByName(
+            base.where(F.col("upto") == F.lit(upto)).withColumnRenamed("upto", "batch_id"))
     value_cols = [c for c in updates.columns if c not in STATE_MART_KEYS + ["batch_id"]]
     latest = (updates.groupBy(*STATE_MART_KEYS)
-              .agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-              .select(*STATE_MART_KEYS, *[F.col(f"_v.{c}").alias(c) for c in value_cols]))
-    return finish_mart(latest)
+              .agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"),
+                   F.max("batch_id").alias("_b"))
+              .select(*STATE_MART_KEYS, *[F.col(f"_v.{c}").alias(c) for c in value_cols], "_b"))
+    return latest, upto
+
+
+def compact_state_mart(spark: SparkSession, out_root: str) -> int:
+    """Write every group's latest partials as a base snapshot tagged with the last batch.
+
+    Later reads scan that snapshot and only the batches after it. Older
+    folders are left in place (readers skip them).
+    """
+    latest, _ = _latest_partials(spark, out_root)
+    latest = latest.checkpoint()
+    upto = latest.agg(F.max("_b")).collect()[0][0]
+    (latest.drop("_b").withColumn("upto", F.lit(upto))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto").parquet(f"{out_root.rstrip('/')}/base"))
+    return upto
+
+
+def read_state_mart(spark: SparkSession, out_root: str) -> DataFrame:
+    """The mart as of the last completed batch: each group's latest partials, finished."""
+    latest, _ = _latest_partials(spark, out_root)
+    return finish_mart(latest.drop("_b"))

@@ -23,12 +23,14 @@ def test_streaming_state_mart_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     src, out, ckpt = (os.path.join(work, n) for n in ("bronze", "mart", "ckpt"))
     rows = inputs.bronze.orderBy("_ingested_at").collect()
-    half = len(rows) // 2
-    for part in (rows[:half], rows[half:]):
+    third = len(rows) // 3
+    for i, part in enumerate((rows[:third], rows[third:2 * third], rows[2 * third:])):
         spark.createDataFrame(part, inputs.bronze.schema).write.mode("append").parquet(src)
         q = state_mart.start_state_mart_stream(spark, src, inputs.bronze.schema, inputs.states,
                                                weekly.staged_dimension(inputs), inputs.aliases, out, ckpt)
         q.awaitTermination()
+        if i == 1:
+            state_mart.compact_state_mart(spark, out)
     assert_same_rows(state_mart.read_state_mart(spark, out), marts.WEEKLY_STATE_PRICES_SQL, root)
 
 
