@@ -7,6 +7,7 @@ its own table under the session's shared work folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,17 +78,36 @@ def all_checks(inputs: WeeklyInputs, staged: DataFrame | None = None, geo: DataF
     ]
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(all_checks(weekly_inputs(spark, root)))
+def evaluate_checks(spark: SparkSession, inputs: WeeklyInputs, out_root: str) -> list[quality.Check]:
+    """Run every report check once and keep its failing rows as a table.
+
+    The staged and resolved rows feed several checks, so they are persisted
+    for the duration of the writes (one parse of the fact table) and
+    released afterwards. The returned checks read the stored tables.
+    """
+    staged = _staged(inputs).persist(StorageLevel.MEMORY_AND_DISK)
+    dim = staged_dimension(inputs)
+    geo = resolve.resolve_municipality(staged, dim, inputs.aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checks = all_checks(inputs, staged=staged, geo=geo, dim=dim)
+        paths = quality.store_failures(checks, out_root)
+    finally:
+        geo.unpersist()
+        staged.unpersist()
+    return [quality.Check(c.name, c.table_name, c.severity, spark.read.parquet(paths[c.name])) for c in checks]
+
+
+def quality_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Per-check status and the overall verdict, from the stored failing rows."""
+    checks = evaluate_checks(spark, weekly_inputs(spark, root), out_root or work_dir(spark, "check-failures"))
+    return quality.quality_report(checks)
 
 
 def store_failures(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write every check's failing rows to its own table; one row per check with its row count."""
-    checks = all_checks(weekly_inputs(spark, root))
-    target = out_root or work_dir(spark, "check-failures")
-    paths = quality.store_failures(checks, target)
-    counts = [spark.read.parquet(paths[c.name]).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(c.name).alias("check_name"), "rows") for c in checks]
+    checks = evaluate_checks(spark, weekly_inputs(spark, root), out_root or work_dir(spark, "check-failures"))
+    counts = [c.failures.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(c.name).alias("check_name"), "rows")
+              for c in checks]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

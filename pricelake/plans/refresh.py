@@ -68,7 +68,7 @@ def compute_layers(inputs: WeeklyInputs, distribution: DataFrame | None,
                    dim: DataFrame | None = None) -> Layers:
     """Silver and gold frames of one build (lazy, except the persisted silver)."""
     dim = dim if dim is not None else staging.stage_municipalities_from_landed(inputs.snapshots)
-    staged = staging.stage_weekly_prices(inputs.bronze, inputs.states)
+    staged = staging.stage_weekly_prices(inputs.bronze, inputs.states).persist(StorageLevel.MEMORY_AND_DISK)
     geo = resolve.resolve_municipality(staged, dim, inputs.aliases).persist(StorageLevel.MEMORY_AND_DISK)
     resolved = resolve.resolved_only(geo)
     state_week = marts.weekly_state_prices(resolved)
@@ -82,6 +82,12 @@ def compute_layers(inputs: WeeklyInputs, distribution: DataFrame | None,
     return Layers(dim=dim, staged=staged, geo=geo, gold=gold)
 
 
+def release(layers: Layers) -> None:
+    """Drop the cached silver once every output of the build is written."""
+    layers.geo.unpersist()
+    layers.staged.unpersist()
+
+
 def publish(layers: Layers, gold_root: str) -> dict[str, str]:
     """Register silver as temporary views and fully replace each gold table."""
     layers.dim.createOrReplaceTempView("stg_ibge_municipios")
@@ -118,8 +124,9 @@ def build_layers(spark: SparkSession, inputs: WeeklyInputs, distribution: DataFr
 def refresh_marts(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
     """Full rebuild of silver and gold; one row per gold table with its row count."""
     inputs = weekly_inputs(spark, root)
-    _, paths = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
-                            gold_root or work_dir(spark, "gold"))
+    layers, paths = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
+                                 gold_root or work_dir(spark, "gold"))
+    release(layers)
     return _union([_count(spark.read.parquet(p), n) for n, p in paths.items()]) \
         .withColumnRenamed("object_name", "table_name")
 
@@ -127,11 +134,15 @@ def refresh_marts(spark: SparkSession, root: str, gold_root: str | None = None)
 def publish_layers(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
     """Build and publish; one row per published object (silver view or gold table)."""
     inputs = weekly_inputs(spark, root)
-    _, paths = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
-                            gold_root or work_dir(spark, "gold"))
-    views = [_count(spark.table(v), v, "silver") for v in SILVER_VIEWS]
+    layers, paths = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
+                                 gold_root or work_dir(spark, "gold"))
+    # Three row counts, taken while the silver is still cached; the views stay
+    # registered (and recompute on use) after the cache is released.
+    view_rows = [(v, "silver", spark.table(v).count()) for v in SILVER_VIEWS]
+    release(layers)
+    views = spark.createDataFrame(view_rows, "object_name string, layer string, rows bigint")
     tables = [_count(spark.read.parquet(p), n, "gold") for n, p in paths.items()]
-    return _union(views + tables)
+    return _union([views] + tables)
 
 
 def full_refresh(spark: SparkSession, root: str, out_root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -153,7 +164,7 @@ def full_refresh(spark: SparkSession, root: str, out_root: str, loaded_at: dt.da
     stored = [quality.Check(c.name, c.table_name, c.severity, spark.read.parquet(paths[c.name])) for c in checks]
     report = quality.quality_report(stored, checked_at=at)
     report.write.mode("overwrite").parquet(f"{out_root}/quality_report")
-    layers.geo.unpersist()
+    release(layers)
     return spark.read.parquet(f"{out_root}/quality_report")
 
 
