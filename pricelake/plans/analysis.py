@@ -117,7 +117,10 @@ GROUP BY data_inicial, uf_sigla
 
 
 def ethanol_gasoline_ratio(spark: SparkSession, root: str) -> DataFrame:
-    deduped = resolve.dedupe_republished_weeks(resolved_rows(weekly_inputs(spark, root)))
+    # Clustering the de-duplication by (week, town) lets the ratio's group-by
+    # reuse that partitioning: one exchange of resolved rows in all.
+    deduped = resolve.dedupe_republished_weeks(resolved_rows(weekly_inputs(spark, root)),
+                                               cluster_by=("data_inicial", "codigo_ibge"))
     return analytics.ethanol_gasoline_ratio(deduped)
 
 
