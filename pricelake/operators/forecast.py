@@ -29,8 +29,11 @@ def forecast_last_weeks(state_week: DataFrame, horizon_weeks: int = 8, min_train
     Training uses only weeks before the ``horizon_weeks``-th last week of the
     whole table; a series needs ``min_train`` training weeks.
     """
+    # The series table is small (weeks x states x products) and feeds several
+    # branches below, so it is computed once and pinned by a checkpoint.
     rows = state_week.where(F.col("uf_sigla").isNotNull() & F.col("produto").isNotNull()
-                            & F.col("data_inicial").isNotNull()).select(*SERIES, "data_inicial", "preco_medio_uf")
+                            & F.col("data_inicial").isNotNull()).select(*SERIES, "data_inicial", "preco_medio_uf") \
+        .checkpoint()
     last_weeks = [r.data_inicial for r in rows.select("data_inicial").distinct()
                   .orderBy(F.col("data_inicial").desc()).limit(horizon_weeks).collect()]
     if not last_weeks:

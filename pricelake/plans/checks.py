@@ -7,7 +7,6 @@ its own table under the session's shared work folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,19 +80,13 @@ def all_checks(inputs: WeeklyInputs, staged: DataFrame | None = None, geo: DataF
 def evaluate_checks(spark: SparkSession, inputs: WeeklyInputs, out_root: str) -> list[quality.Check]:
     """Run every report check once and keep its failing rows as a table.
 
-    The staged and resolved rows feed several checks, so they are persisted
-    for the duration of the writes (one parse of the fact table) and
-    released afterwards. The returned checks read the stored tables.
+    Each check parses only the columns it reads (Catalyst prunes the staging
+    projection per check), which measured cheaper than caching every staged
+    column once. The returned checks read the stored tables, so the report
+    never re-runs a check.
     """
-    staged = _staged(inputs).persist(StorageLevel.MEMORY_AND_DISK)
-    dim = staged_dimension(inputs)
-    geo = resolve.resolve_municipality(staged, dim, inputs.aliases).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checks = all_checks(inputs, staged=staged, geo=geo, dim=dim)
-        paths = quality.store_failures(checks, out_root)
-    finally:
-        geo.unpersist()
-        staged.unpersist()
+    checks = all_checks(inputs)
+    paths = quality.store_failures(checks, out_root)
     return [quality.Check(c.name, c.table_name, c.severity, spark.read.parquet(paths[c.name])) for c in checks]
 
 

@@ -65,11 +65,23 @@ class Layers:
 
 
 def compute_layers(inputs: WeeklyInputs, distribution: DataFrame | None,
-                   dim: DataFrame | None = None) -> Layers:
-    """Silver and gold frames of one build (lazy, except the persisted silver)."""
+                   dim: DataFrame | None = None, silver_root: str | None = None) -> Layers:
+    """Silver and gold frames of one build.
+
+    With ``silver_root`` the resolved rows are written once as a Parquet
+    table there and every mart reads only the columns it needs from it;
+    nothing is recomputed if executors are lost. Without it they are cached
+    for the build.
+    """
     dim = dim if dim is not None else staging.stage_municipalities_from_landed(inputs.snapshots)
-    staged = staging.stage_weekly_prices(inputs.bronze, inputs.states).persist(StorageLevel.MEMORY_AND_DISK)
-    geo = resolve.resolve_municipality(staged, dim, inputs.aliases).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = staging.stage_weekly_prices(inputs.bronze, inputs.states)
+    resolved_rows = resolve.resolve_municipality(staged, dim, inputs.aliases)
+    if silver_root is not None:
+        path = f"{silver_root.rstrip('/')}/int_anp_geo_resolvido"
+        resolved_rows.write.mode("overwrite").parquet(path)
+        geo = inputs.bronze.sparkSession.read.parquet(path)
+    else:
+        geo = resolved_rows.persist(StorageLevel.MEMORY_AND_DISK)
     resolved = resolve.resolved_only(geo)
     state_week = marts.weekly_state_prices(resolved)
     gold = {
@@ -83,9 +95,9 @@ def compute_layers(inputs: WeeklyInputs, distribution: DataFrame | None,
 
 
 def release(layers: Layers) -> None:
-    """Drop the cached silver once every output of the build is written."""
-    layers.geo.unpersist()
-    layers.staged.unpersist()
+    """Drop the cached silver (if it was cached) once every output is written."""
+    if layers.geo.is_cached:
+        layers.geo.unpersist()
 
 
 def publish(layers: Layers, gold_root: str) -> dict[str, str]:
@@ -116,8 +128,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def build_layers(spark: SparkSession, inputs: WeeklyInputs, distribution: DataFrame | None, gold_root: str,
-                 dim: DataFrame | None = None) -> tuple[Layers, dict[str, str]]:
-    layers = compute_layers(inputs, distribution, dim)
+                 dim: DataFrame | None = None, silver_root: str | None = None) -> tuple[Layers, dict[str, str]]:
+    layers = compute_layers(inputs, distribution, dim, silver_root or f"{gold_root.rstrip('/')}_silver")
     return layers, publish(layers, gold_root)
 
 
@@ -156,7 +168,7 @@ def full_refresh(spark: SparkSession, root: str, out_root: str, loaded_at: dt.da
     stored_dim = staging.stage_municipalities(dimension.read_dimension_snapshots(spark, dim_root))
     inputs = weekly_inputs(spark, root)
     layers, _ = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
-                             f"{out_root}/gold", dim=stored_dim)
+                             f"{out_root}/gold", dim=stored_dim, silver_root=f"{out_root}/silver")
     checks = all_checks(inputs, staged=layers.staged, geo=layers.geo, dim=layers.dim,
                         state_week=layers.gold["mart_preco_medio_uf_semanal"],
                         dispersion=layers.gold["mart_dispersao_municipio"])
