@@ -57,6 +57,31 @@ def state_week_series(resolved: DataFrame) -> DataFrame:
             .select("uf_sigla", "produto", "data_inicial", mean_from_moments("p").alias("preco_medio_uf")))
 
 
+def weekly_coverage_report(geo: DataFrame, dim: DataFrame) -> DataFrame:
+    """Survey coverage per week and state.
+
+    ``official_towns`` counts distinct codes of the state in the dimension;
+    ``surveyed_towns`` the distinct resolved codes priced that week;
+    ``town_coverage`` their ratio; ``resolved_share`` the share of the week's
+    rows whose town resolved. Rows need a week and a state code. The
+    dimension side has one row per state and is broadcast after a size check.
+    """
+    towns = (dim.where(F.col("uf_sigla").isNotNull() & F.col("codigo_ibge").isNotNull())
+             .groupBy("uf_sigla").agg(F.count_distinct("codigo_ibge").alias("official_towns")))
+    rows = geo.where(F.col("data_inicial").isNotNull() & F.col("uf_sigla").isNotNull())
+    weekly = rows.groupBy("data_inicial", "uf_sigla").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("municipio_nao_resolvido")).alias("resolved_rows"),
+        F.count_distinct("codigo_ibge").alias("surveyed_towns"))
+    joined = weekly.join(bounded_broadcast(towns), "uf_sigla", "left")
+    return joined.select(
+        "data_inicial", "uf_sigla", "rows", "resolved_rows", "surveyed_towns",
+        F.coalesce("official_towns", F.lit(0)).cast("bigint").alias("official_towns"),
+        F.when(F.col("official_towns") > 0,
+               F.col("surveyed_towns") / F.col("official_towns")).alias("town_coverage"),
+        (F.col("resolved_rows") / F.col("rows")).alias("resolved_share"))
+
+
 def state_price_ranking(state_week: DataFrame) -> DataFrame:
     """Rank states cheapest first within each week and product (ties share a rank)."""
     rows = state_week.where(F.col("uf_sigla").isNotNull() & F.col("produto").isNotNull()

@@ -18,7 +18,8 @@ from pricelake.operators.marts import (
     round_ratio_sql,
 )
 from pricelake.operators.quality import ACCEPTED_PRODUCTS
-from pricelake.operators.resolve import DEDUPED_WEEKS_SQL, RESOLVED_ONLY_SQL
+from pricelake.operators.resolve import DEDUPED_WEEKS_SQL, RESOLVED_ONLY_SQL, RESOLVED_SQL
+from pricelake.operators.staging import STAGED_MUNICIPALITIES_SQL
 from pricelake.plans.weekly import resolved_prices, resolved_rows, staged_dimension, weekly_inputs
 from pricelake.sources.tables import read_table
 
@@ -195,3 +196,29 @@ FROM (SELECT uf_sigla, produto, data_inicial, preco_medio_uf,
                   WHERE uf_sigla IS NOT NULL AND produto IS NOT NULL AND data_inicial IS NOT NULL
                   GROUP BY ALL)) s)
 """
+
+
+def weekly_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and state: share of official towns surveyed and share of rows resolved."""
+    inputs = weekly_inputs(spark, root)
+    return analytics.weekly_coverage_report(resolved_rows(inputs), staged_dimension(inputs))
+
+
+WEEKLY_COVERAGE_REPORT_SQL = f"""
+WITH towns AS (
+  SELECT uf_sigla, count(DISTINCT codigo_ibge) AS official_towns
+  FROM ({STAGED_MUNICIPALITIES_SQL}) d
+  WHERE uf_sigla IS NOT NULL AND codigo_ibge IS NOT NULL GROUP BY uf_sigla
+), weekly AS (
+  SELECT data_inicial, uf_sigla, count(*) AS rows,
+         count(*) FILTER (WHERE NOT municipio_nao_resolvido) AS resolved_rows,
+         count(DISTINCT codigo_ibge) AS surveyed_towns
+  FROM ({RESOLVED_SQL}) r
+  WHERE data_inicial IS NOT NULL AND uf_sigla IS NOT NULL GROUP BY data_inicial, uf_sigla
+)
+SELECT w.data_inicial, w.uf_sigla, w.rows, w.resolved_rows, w.surveyed_towns,
+       CAST(coalesce(t.official_towns, 0) AS BIGINT) AS official_towns,
+       CASE WHEN t.official_towns > 0 THEN w.surveyed_towns / t.official_towns END AS town_coverage,
+       w.resolved_rows / w.rows AS resolved_share
+FROM weekly w LEFT JOIN towns t ON w.uf_sigla = t.uf_sigla
+"""
