@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 
 from pricelake.functions.stats import mean_from_moments, moment_aggs, unscaled
 from pricelake.operators.quality import ACCEPTED_PRODUCTS
-from pricelake.sources.lookups import bounded_broadcast
+from pricelake.sources.lookups import MAX_BROADCAST_ROWS, bounded_broadcast
 
 ETHANOL = "ETANOL HIDRATADO"
 GASOLINE = "GASOLINA COMUM"
@@ -212,10 +212,13 @@ def iterative_outlier_trim(resolved: DataFrame, k: int = 3, min_rows: int = 3,
     groups = (hist.groupBy(*keys).agg(F.min("u").alias("lo"), F.max("u").alias("hi"))
               .withColumn("active", F.lit(True)).withColumn("rounds", F.lit(0))).checkpoint()
 
+    # Every later group table is a subset of this one (same groups, fewer
+    # active), so one size check bounds them all.
+    small_groups = groups.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
     def within(state: DataFrame) -> DataFrame:
-        # The group table is checkpointed, so its size check is a cheap count.
-        return hist.join(bounded_broadcast(state), keys, "inner") \
-            .where(F.col("u").between(F.col("lo"), F.col("hi")))
+        side = F.broadcast(state) if small_groups else state
+        return hist.join(side, keys, "inner").where(F.col("u").between(F.col("lo"), F.col("hi")))
 
     for _ in range(max_rounds):
         active = groups.where("active").select(*keys, "lo", "hi")
