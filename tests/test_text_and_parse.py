@@ -40,6 +40,17 @@ def test_name_key_is_idempotent(spark, values):
     assert all(r.k == r.kk for r in twice)
 
 
+def test_spelling_lookup_equals_per_row_keys(spark):
+    from pricelake.operators.stations import spelling_keys
+    # Made-up town spellings; repeats, a null and accent/space variants.
+    names = ["SÃO JOSÉ", "sao   jose", "SÃO JOSÉ", None, "\tRio Claro ", "Olho-d'Água", "rio claro"]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, municipio string")
+    expected = {r.id: r.k for r in df.select("id", name_key("municipio").alias("k")).collect()}
+    for bound in (100, 1):
+        got = {r.id: r.k for r in spelling_keys(df, "municipio", "k", max_rows=bound).select("id", "k").collect()}
+        assert got == expected
+
+
 def test_slug_examples(spark):
     got = _one(spark, ["PREÇO MÉDIO (R$/l)", "Nº Postos", "  DATA INICIAL ", "", None, "COEF DE VARIAÇÃO"], slug)
     assert got == ["preco_medio_r_l", "no_postos", "data_inicial", "", "", "coef_de_variacao"]
