@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.frames import saved
 
 
+def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Give nodes connected by links the smallest label among them, in place; labels start as the nodes' indexes."""
+    while True:
+        before = labels.copy()
+        low = np.minimum(labels[left], labels[right])
+        for ends in (labels[left], labels[right], left, right):
+            np.minimum.at(labels, ends, low)
+        labels[:] = labels[labels]
+        if np.array_equal(labels, before):
+            return
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of `links` (left, right), the component being its smallest node.
 

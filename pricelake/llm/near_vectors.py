@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.components import connected_components
+from pricelake.llm.components import connected_components, join_labels
 from pricelake.llm.frames import read, saved
 
 #: Vectors that the principal axes are fitted on at most; the axes only steer the search.
@@ -38,20 +38,6 @@ def _apart(left: np.ndarray, right: np.ndarray, epsilon: float) -> bool:
     return float(gap @ gap) > epsilon * epsilon * (1 + 1e-9)
 
 
-def _joined(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Give linked nodes the smallest label among them, until nothing changes."""
-    while True:
-        low = np.minimum(parents[left], parents[right])
-        before = parents.copy()
-        np.minimum.at(parents, parents[left], low)
-        np.minimum.at(parents, parents[right], low)
-        np.minimum.at(parents, left, low)
-        np.minimum.at(parents, right, low)
-        parents[:] = parents[parents]
-        if np.array_equal(parents, before):
-            return
-
-
 def join_intervals(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float, same: bool, weights: tuple):
     """Links between two sequences of unit vectors: weighted counts for either side, and labels that connect them."""
     epsilon = math.sqrt(max(0.0, 2 - 2 * threshold))
@@ -78,7 +64,7 @@ def join_intervals(left: np.ndarray, right: np.ndarray, axes: np.ndarray, thresh
         if len(rows):
             np.add.at(counts[0], rows, weights[1][columns])
             np.add.at(counts[1], columns, weights[0][rows])
-            _joined(labels, rows, columns + shift)
+            join_labels(labels, rows, columns + shift)
     return counts, labels
 
 

@@ -6,8 +6,9 @@ are compared. Documents are handled by size band, because larger sets may differ
 are allocated by cost: a document leaves out its smallest segments, which many others would share, and for
 small sets fewer segments with one element deleted in turn are used where that is cheaper.
 
-Documents with equal sets are one node. Nodes that share a segment are compared with one of them, and only
-those that are not yet in one component are compared further, with more and more of the others.
+Documents with equal sets are one node. Nodes connected by shared segments form a cluster, whose sets are
+compared block by block. In a cluster too large for that, nodes that share a segment are compared with one of
+them, and only those not yet in one component are compared further, with more and more of the others.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import repeats
-from pricelake.llm.components import connected_components
+from pricelake.llm.components import connected_components, join_labels
 from pricelake.llm.frames import list_array, map_texts, read, saved
 from pricelake.llm.tokens import gather
 from pricelake.llm.words import mix, pair_up, text_bytes, window_hashes, word_hashes, word_spans
@@ -28,11 +30,17 @@ from pricelake.sources.lookups import bounded_broadcast
 
 #: Largest size of a band over its smallest.
 BAND_RATIO = 1.4
+#: More bands than any size needs.
+MAX_BANDS = 1_000
 #: Cost of a segment with next to no elements, in signatures.
 CROWDED_COST = 60.0
 #: Documents whose ids are sent to every task, to pick their texts out without a shuffle.
 MAX_LISTED_DOCUMENTS = 10_000_000
 
+#: Nodes of a cluster that meet in one task, and nodes of a cluster that is compared in such blocks.
+BLOCK_NODES = 1_000
+LARGEST_CLUSTER = 50_000
+
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct n-gram hashes in ascending order, on end, and their boundaries."""
@@ -105,7 +113,7 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
     edges = np.searchsorted(segment, np.arange(parts.sum() + 1))
     totals, filled = sums[edges[1:]] - sums[edges[:-1]], np.diff(edges)
     holder = np.repeat(np.arange(len(sets)), parts)
-    place = ((np.arange(len(holder)) - begin[holder]) * len(highs) + level[holder]).astype(np.uint64)
+    place = ((np.arange(len(holder)) - begin[holder]) * MAX_BANDS + level[holder]).astype(np.uint64)
     smallest = np.argsort(filled, kind="stable")
     smallest = smallest[np.argsort(holder[smallest], kind="stable")]
     used = np.ones(len(holder), bool)
@@ -132,8 +140,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "right").join(left, "left").where(100 * shared >= percent * union).select("left", "right")
 
 
-def similar_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """(node, component) of all nodes with a similar other node; `members` has signature and node.
+def links_by_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (left, right) that connect all similar nodes; `members` has signature and node.
 
     Every signature's nodes are compared with a few of them, the pivots, drawn by a hash. Signatures whose nodes
     have all come together are done; for the others the pivots become four times as many, until all were.
@@ -155,16 +163,80 @@ def similar_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         if not found.isEmpty():
             components = connected_components(links)
         if largest <= max(pivots, 2) or components is None and largest <= pivots:
-            return components
+            return links
         if components is not None:
             rest = rest.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         apart = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         rest = saved(rest.join(apart.select("signature"), "signature", "left_semi").select("signature", "node", "component"), "undecided")
         if rest.isEmpty():
-            return components
+            return links
         pivots *= 4
 
 
+def _linked_in_block(percent: int):
+    """Compare the sets of one block, or of two with each other; returns links that connect the similar ones."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        grams = rows["grams"].combine_chunks()
+        sizes = pc.list_value_length(grams).to_numpy()
+        order = np.argsort(sizes, kind="stable")
+        sizes, nodes, blocks = sizes[order], rows["node"].to_numpy()[order], rows["block"].to_numpy()[order]
+        _, tokens = np.unique(grams.take(pa.array(order)).flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        crossing = blocks.min() != blocks.max()
+        marked = np.zeros(int(tokens.max()) + 1, np.int32)
+        left, right = [], []
+        for i in range(len(sizes)):
+            stop = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
+            if stop <= i + 1:
+                continue
+            own = tokens[begins[i] : ends[i]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[tokens[begins[i + 1] : ends[stop - 1]]], begins[i + 1 : stop] - begins[i + 1])
+            marked[own] = 0
+            alike = 100 * shared >= percent * (sizes[i] + sizes[i + 1 : stop] - shared)
+            if crossing:
+                alike &= blocks[i + 1 : stop] != blocks[i]
+            found = np.flatnonzero(alike) + i + 1
+            left.append(np.full(len(found), i))
+            right.append(found)
+        if not left:
+            return pa.table({"left": pa.array([], pa.int64()), "right": pa.array([], pa.int64())})
+        labels = np.arange(len(sizes))
+        join_labels(labels, np.concatenate(left), np.concatenate(right))
+        moved = labels != np.arange(len(sizes))
+        return pa.table({"left": nodes[moved], "right": nodes[labels[moved]]})
+
+    return compare
+
+
+def links_by_blocks(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (left, right) that connect all similar nodes of each cluster; `clusters` has node, component and size.
+
+    A cluster is dealt into blocks, and every two blocks meet in a task of their own.
+    """
+    count = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
+    dealt = clusters.withColumn("count", count).withColumn("block", F.pmod(F.xxhash64("node"), F.col("count")).cast("int"))
+    meetings = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
+    placed = dealt.select("node", "component", "block", F.explode(meetings).alias("meeting")).join(sets, "node")
+    placed = placed.select("component", "meeting.low", "meeting.high", "block", "node", "grams")
+    return placed.groupBy("component", "low", "high").applyInArrow(_linked_in_block(percent), "left long, right long")
+
+
+def similar_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """(node, component) of all nodes with a similar other node; `members` has signature and node."""
+    first = members.groupBy("signature").agg(F.min("node").alias("right"))
+    near = connected_components(members.join(first, "signature").select(F.col("node").alias("left"), "right"))
+    clusters = near.join(near.groupBy("component").agg(F.count("*").alias("size")), "component")
+    clusters = saved(clusters, "clusters")
+    links = saved(links_by_blocks(clusters.where(F.col("size") <= LARGEST_CLUSTER), sets, percent), "similar-nodes")
+    crowded = clusters.where(F.col("size") > LARGEST_CLUSTER)
+    if not crowded.isEmpty():
+        links = links.unionByName(links_by_pivots(members.join(crowded.select("node"), "node", "left_semi"), sets, percent))
+    return None if links.isEmpty() else connected_components(links)
+
+
 def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
