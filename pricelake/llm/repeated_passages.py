@@ -21,13 +21,15 @@ from pricelake.sources.lookups import bounded_broadcast
 _LARGEST = np.uint64(2**64 - 1)
 #: Documents whose ids are sent to every task, to pick their texts out without a shuffle.
 MAX_LISTED_DOCUMENTS = 10_000_000
-#: The shortest length that windows are looked up at, unless the full length is shorter.
+#: Windows of fewer words are not looked up, except at half the full length.
 SHORTEST = 16
 
 
 def search_lengths(length: int) -> list[int]:
-    """Window lengths from the first level to the full length, each at most twice the one before."""
-    lengths = [length]
+    """Window lengths from the first level to the full length, two at least, each at most twice the one before."""
+    if length < 2:
+        raise ValueError("a passage has at least two words")
+    lengths = [(length + 1) // 2, length]
     while (lengths[0] + 1) // 2 >= SHORTEST:
         lengths.insert(0, (lengths[0] + 1) // 2)
     return lengths

@@ -56,7 +56,7 @@ def pack(hashes: np.ndarray, owners: np.ndarray, bins: int, distinct: bool = Fal
     ends = np.r_[cuts[1:], len(sent)]
     rows = [(int(place[a]), sent[a:b].tobytes(), senders[a:b].tobytes()) for a, b in zip(cuts, ends)]
     if len(settled):
-        rows.append((-1 - int(settled[0] >> np.uint64(44)), settled.tobytes(), owners[again].tobytes()))
+        rows.append((-1 - int(np.add.reduce(settled) >> np.uint64(44)), settled.tobytes(), owners[again].tobytes()))
     columns = list(zip(*rows)) or [(), (), ()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], _NAMES)
 

@@ -14,8 +14,10 @@ MAX_CACHED_WORDS = 600_000
 
 #: Letters whose lower case and composition do not depend on their neighbours.
 _LATIN_WORD = re.compile("[a-zà-öø-ÿÀ-ÖØ-Þ]+")
-#: A run of marks is a token of its own, unless an apostrophe starts an English ending such as 's.
+#: A run of marks is a token of its own, unless an apostrophe starts an English ending such as 's or an
+#: accent belongs to the letter before it.
 _MARKS = r"([^\s\p{L}\p{N}]+)"
+_TIED = r"['\p{M}]"
 
 
 def byte_characters() -> list[str]:
@@ -69,7 +71,7 @@ class WordTokenizer:
         """Ids of all texts on end, and each text's boundaries in them."""
         lowered = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
         apart = pc.replace_substring_regex(lowered, _MARKS, r" \1 ")
-        words = pc.split_pattern(pc.if_else(pc.match_substring(lowered, "'"), lowered, apart), " ")
+        words = pc.split_pattern(pc.if_else(pc.match_substring_regex(lowered, _TIED), lowered, apart), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._known) > MAX_CACHED_WORDS:
