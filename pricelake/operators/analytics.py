@@ -186,8 +186,7 @@ def monthly_state_prices(resolved: DataFrame) -> DataFrame:
                     "weeks", "n"))
 
 
-def iterative_outlier_trim(resolved: DataFrame, k: int = 3, min_rows: int = 3,
-                           max_rounds: int = 1000) -> DataFrame:
+def iterative_outlier_trim(resolved: DataFrame, k: int = 3, min_rows: int = 3) -> DataFrame:
     """Robust weekly product mean: drop rows beyond k sample deviations until stable.
 
     Per (product, week) group, each round takes the mean and sample deviation
@@ -220,7 +219,8 @@ def iterative_outlier_trim(resolved: DataFrame, k: int = 3, min_rows: int = 3,
         side = F.broadcast(state) if small_groups else state
         return hist.join(side, keys, "inner").where(F.col("u").between(F.col("lo"), F.col("hi")))
 
-    for _ in range(max_rounds):
+    # Every round but the last drops a price from some group, so this ends.
+    while True:
         active = groups.where("active").select(*keys, "lo", "hi")
         inside = within(active)
         stats = inside.groupBy(*keys).agg(

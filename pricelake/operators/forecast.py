@@ -8,7 +8,7 @@ mean by a factor), so the forecaster is robust:
     forecast = ( median(last 3) + median(last 5) + slope * (h + 2) ) / 2
 
 where ``slope`` is the median of the lag-4 differences / 4 over the last
-``trend_window`` training values (a Theil-Sen style drift) and ``h`` is the
+training values (a Theil-Sen style drift) and ``h`` is the
 horizon in weeks from the last training week. Medians ignore a spike that a
 last-value forecast would repeat. Everything is window functions and
 aggregates per series; no series is collected.
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 SERIES = ["uf_sigla", "produto"]
 
 
-def forecast_last_weeks(state_week: DataFrame, horizon_weeks: int = 8, min_train: int = 52,
-                        trend_window: int = 52, lag: int = 4) -> DataFrame:
+def forecast_last_weeks(state_week: DataFrame, horizon_weeks: int = 8, min_train: int = 52, lag: int = 4) -> DataFrame:
     """Forecast the last ``horizon_weeks`` survey weeks of every long enough series.
 
     Training uses only weeks before the ``horizon_weeks``-th last week of the
@@ -44,7 +43,7 @@ def forecast_last_weeks(state_week: DataFrame, horizon_weeks: int = 8, min_train
         .where(F.col("_weeks") >= min_train)
     recent = train.where(F.col("preco_medio_uf").isNotNull()).join(eligible.select(*SERIES), SERIES, "left_semi")
     w = Window.partitionBy(*SERIES).orderBy(F.col("data_inicial").desc())
-    ranked = recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= trend_window)
+    ranked = recent.withColumn("_rn", F.row_number().over(w))
     ranked = ranked.withColumn("_step", (F.col("preco_medio_uf") - F.lead("preco_medio_uf", lag).over(w)) / lag)
     stats = ranked.groupBy(*SERIES).agg(
         F.median(F.when(F.col("_rn") <= 3, F.col("preco_medio_uf"))).alias("_m3"),
