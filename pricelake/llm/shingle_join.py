@@ -14,6 +14,7 @@ them, and only those not yet in one component are compared further, with more an
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,10 @@ from pricelake.llm.tokens import gather
 from pricelake.llm.words import mix, pair_up, text_bytes, window_hashes, word_hashes, word_spans
 from pricelake.sources.lookups import bounded_broadcast
 
-#: Largest size of a band over its smallest.
-BAND_RATIO = 1.4
 #: More bands than any size needs.
 MAX_BANDS = 1_000
-#: Cost of a segment with next to no elements, in signatures.
-CROWDED_COST = 60.0
+#: Cost of an empty segment, which many others share, in signatures.
+EMPTY_COST = 60.0
 #: Documents whose ids are sent to every task, to pick their texts out without a shuffle.
 MAX_LISTED_DOCUMENTS = 10_000_000
 
@@ -65,26 +64,41 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[fresh], np.searchsorted(owner[fresh], np.arange(len(texts) + 1))
 
 
+def _expected_excess(mean: float, allowed: int) -> float:
+    """Expected number of rare events beyond `allowed`, at `mean` events on average."""
+    chance, excess = math.exp(-mean), mean - allowed
+    for count in range(allowed):
+        excess += (allowed - count) * chance
+        chance *= mean / (count + 1)
+    return max(excess, 0.0)
+
+
+@lru_cache
 def size_bands(largest: int, percent: int) -> list[tuple[int, int, int, int, bool]]:
     """For each band: its largest size, the largest partner, segments, how many are left out, and whether elements are deleted.
 
-    Two sets of sizes x and y that are similar differ in at most (100 - p) (x + y) / (100 + p) elements.
+    Two sets of sizes x and y that are similar differ in at most (100 - p) (x + y) / (100 + p) elements. With e
+    segments left out by either side, 2 e more are needed; e is chosen so that signatures and empty segments
+    that must be used cost least. A band's sizes differ by less than similar sets may, so partners are at most
+    one band apart.
     """
     bands, low = [], 1
     while low <= largest:
-        high = max(low, int(low * BAND_RATIO))
+        high = max(low, low * 100 // percent)
         partner = high * 100 // percent
         most = (100 - percent) * (high + partner) // (100 + percent)
-        left_out = 1 + (most + 1) // 20 if most > 8 else 0
-        segments = most + 1 + 2 * left_out
-        halves = (most + 2) // 2
 
-        def crowded(count: int, few: int) -> float:
-            mean = low / count
-            return count * math.exp(-mean) * sum(mean**i / math.factorial(i) for i in range(few + 1))
+        def cost(left_out: int) -> float:
+            segments = most + 1 + 2 * left_out
+            return segments - left_out + EMPTY_COST * _expected_excess(segments * math.exp(-low / segments), left_out)
 
-        deleted = most > 0 and halves + high + CROWDED_COST * crowded(halves, 2) < segments + CROWDED_COST * max(0.0, crowded(segments, 1) - left_out)
-        bands.append((high, partner, 0 if not most else halves if deleted else segments, 0 if deleted else left_out, deleted))
+        left_out = 0
+        while cost(left_out + 1) < cost(left_out):
+            left_out += 1
+        halves = (most + 2) // 2
+        deleted = halves + high + EMPTY_COST * halves * math.exp(-low / halves) * (1 + low / halves) < cost(left_out)
+        segments = halves if deleted else most + 1 + 2 * left_out
+        bands.append((high, partner, segments if most else 0, 0 if deleted else left_out, deleted))
         low = high + 1
     return bands
 
@@ -92,7 +106,7 @@ def size_bands(largest: int, percent: int) -> list[tuple[int, int, int, int, boo
 def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the segments that each set is looked up by, and the set's index for each hash."""
     sizes = np.diff(bounds)
-    bands = size_bands(int(sizes.max(initial=0)), percent)
+    bands = size_bands(1 << int(sizes.max(initial=0)).bit_length(), percent)
     if not bands:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     highs, partners, segments, left_out, deleted = (np.array(column) for column in zip(*bands))
