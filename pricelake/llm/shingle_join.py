@@ -233,8 +233,9 @@ def links_by_blocks(clusters: DataFrame, sets: DataFrame, percent: int) -> DataF
     count = F.ceil(F.col("size") / BLOCK_NODES).cast("int")
     dealt = clusters.withColumn("count", count).withColumn("block", F.pmod(F.xxhash64("node"), F.col("count")).cast("int"))
     meetings = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    placed = dealt.select("node", "component", "block", F.explode(meetings).alias("meeting")).join(sets, "node")
-    placed = placed.select("component", "meeting.low", "meeting.high", "block", "node", "grams")
+    placed = sets.join(bounded_broadcast(dealt), "node").withColumn("meeting", F.explode(meetings)).select(
+        "component", "meeting.low", "meeting.high", "block", "node", "grams"
+    )
     return placed.groupBy("component", "low", "high").applyInArrow(_linked_in_block(percent), "left long, right long")
 
 
@@ -272,7 +273,9 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col
 
     def collect(texts: pa.Array, node: pa.Array) -> pa.RecordBatch:
         grams, bounds = shingle_sets(texts, words)
-        return pa.RecordBatch.from_arrays([node, list_array(pa.array(grams.view(np.int64)), bounds)], ["node", "grams"])
+        rows = pa.RecordBatch.from_arrays([node, list_array(pa.array(grams.view(np.int64)), bounds)], ["node", "grams"])
+        # Of rows that share an id, only those with the node's set speak for it.
+        return rows.filter(pa.array(_nodes(grams, bounds) == node.to_numpy()))
 
     text = F.col("text")
     described = saved(map_texts(rows, text, "doc_id long, n_shingles long, node long", describe, {"doc_id": F.col("doc_id")}), "shingle-counts")
@@ -281,7 +284,7 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col
     speakers = described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     compared = saved(speakers.join(members.select("node").distinct(), "node", "left_semi"), "compared-documents")
     texts = rows.join(bounded_broadcast(compared, MAX_LISTED_DOCUMENTS), "doc_id").select("text", "node")
-    sets = saved(map_texts(texts, text, "node long, grams array<long>", collect, {"node": F.col("node")}).dropDuplicates(["node"]), "shingle-sets")
+    sets = map_texts(texts, text, "node long, grams array<long>", collect, {"node": F.col("node")})
     components = similar_nodes(members, sets, percent)
     grouped = described.where("n_shingles > 0").withColumn("class", F.col("node"))
     if components is not None:
