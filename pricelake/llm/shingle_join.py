@@ -6,9 +6,11 @@ are compared. Documents are handled by size band, because larger sets may differ
 are allocated by cost: a document leaves out its smallest segments, which many others would share, and for
 small sets fewer segments with one element deleted in turn are used where that is cheaper.
 
-Documents with equal sets are one node. Nodes connected by shared segments form a cluster, whose sets are
-compared block by block. In a cluster too large for that, nodes that share a segment are compared with one of
-them, and only those not yet in one component are compared further, with more and more of the others.
+Documents with equal sets are one node. Nodes that share a segment are first compared by sketches, which tell
+at least how many elements two sets differ in and so rule out most pairs that only have a passage in common.
+Nodes connected by what is left form a cluster, whose sets are compared block by block. In a cluster too large
+for that, nodes that share a segment are compared with one of them, and only those not yet in one component are
+compared further, with more and more of the others.
 """
 
 from __future__ import annotations
@@ -39,6 +41,12 @@ MAX_LISTED_DOCUMENTS = 10_000_000
 #: Nodes of a cluster that meet in one task, and nodes of a cluster that is compared in such blocks.
 BLOCK_NODES = 1_000
 LARGEST_CLUSTER = 50_000
+#: Nodes that share one segment and are compared by sketches; a larger crowd is taken for connected at first.
+LARGEST_CROWD = 50_000
+#: Rows of nodes with their sketches that meet in one task, about.
+SKETCHES_AT_ONCE = 100_000
+#: Size of the largest sketch in words of 64 bits.
+WIDEST_SKETCH = 32
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +153,76 @@ def _nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return pair_up(sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sketch_words(sizes: np.ndarray) -> np.ndarray:
+    """Words of 64 bits in the sketch of a set: a power of two, with a bit or more for each element."""
+    return np.minimum(1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64), WIDEST_SKETCH)
+
+
+def sketches(grams: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Bits that tell whether an odd number of a set's elements fall on them.
+
+    Two sets differ in at least as many elements as their sketches differ in bits. A sketch folds to half its
+    size by XOR of its halves.
+    """
+    sizes = np.diff(bounds)
+    words = _sketch_words(sizes)
+    ends = np.cumsum(words)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (mix(grams) & (64 * words[owner] - 1).astype(np.uint64)).astype(np.int64) + 64 * (ends - words)[owner]
+    odd = np.bincount(place, minlength=64 * int(words.sum())) & 1
+    data = np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+    return [data[8 * (end - count) : 8 * end] for end, count in zip(ends.tolist(), words.tolist())]
+
+
+def _alike_by_sketch(percent: int):
+    """Of nodes that share a signature, connect those whose sketches do not rule out that they are similar."""
+
+    def connect(rows: pa.Table) -> pa.Table:
+        signature, size = rows["signature"].to_numpy(), rows["n_shingles"].to_numpy()
+        order = np.lexsort((size, signature))
+        signature, size = signature[order], size[order]
+        nodes, node = np.unique(rows["node"].to_numpy()[order], return_inverse=True)
+        data, width = rows["sketch"].combine_chunks().take(pa.array(order)), _sketch_words(size)
+        labels = np.arange(len(nodes))
+        for words in np.unique(width):
+            near = np.flatnonzero((width >= words) & (size <= size[width == words].max() * 100 // percent))
+            bits = np.zeros((len(near), words), np.uint64)
+            for wide in np.unique(width[near]):
+                own = np.flatnonzero(width[near] == wide)
+                whole = np.frombuffer(b"".join(data.take(pa.array(near[own])).to_pylist()), np.uint64)
+                bits[own] = np.bitwise_xor.reduce(whole.reshape(len(own), wide // words, words), axis=1)
+            first, step, left, right = np.flatnonzero(width[near] == words), 1, [], []
+            while len(first):  # every node with the next one, then with the one after that, up to the largest partner
+                first = first[first + step < len(near)]
+                a, b = near[first], near[first + step]
+                reached = (signature[a] == signature[b]) & (size[b] <= size[a] * 100 // percent)
+                first, a, b = first[reached], a[reached], b[reached]
+                new = np.flatnonzero(labels[node[a]] != labels[node[b]])
+                apart = np.bitwise_count(bits[first[new]] ^ bits[first[new] + step]).sum(axis=1, dtype=np.int64)
+                new = new[apart * (100 + percent) <= (100 - percent) * (size[a[new]] + size[b[new]])]
+                left.append(node[a[new]])
+                right.append(node[b[new]])
+                step += 1
+                if not len(first) or sum(map(len, left)) > SKETCHES_AT_ONCE:
+                    join_labels(labels, np.concatenate(left), np.concatenate(right))
+                    left, right = [], []
+        moved = labels != np.arange(len(nodes))
+        return pa.table({"left": nodes[moved], "right": nodes[labels[moved]]})
+
+    return connect
+
+
+def possible_links(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Links (left, right) that connect all nodes that may be similar; `described` has node, n_shingles and sketch."""
+    crowds = members.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("right")).where(F.col("size") > LARGEST_CROWD)
+    crowds = saved(crowds, "crowded-segments")
+    bins = members.count() // SKETCHES_AT_ONCE + 1
+    few = members.join(bounded_broadcast(crowds.select("signature")), "signature", "left_anti").join(described, "node")
+    few = few.select("signature", "node", "n_shingles", "sketch").groupBy(F.pmod(F.xxhash64("signature"), F.lit(bins)))
+    crowded = members.join(bounded_broadcast(crowds), "signature").select(F.col("node").alias("left"), "right")
+    return few.applyInArrow(_alike_by_sketch(percent), "left long, right long").unionByName(crowded)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (left, right) whose sets are similar."""
     left = sets.select(F.col("node").alias("left"), F.col("grams").alias("left_grams"))
@@ -239,10 +317,9 @@ def links_by_blocks(clusters: DataFrame, sets: DataFrame, percent: int) -> DataF
     return placed.groupBy("component", "low", "high").applyInArrow(_linked_in_block(percent), "left long, right long")
 
 
-def similar_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def similar_nodes(members: DataFrame, described: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(node, component) of all nodes with a similar other node; `members` has signature and node."""
-    first = members.groupBy("signature").agg(F.min("node").alias("right"))
-    near = connected_components(members.join(first, "signature").select(F.col("node").alias("left"), "right"))
+    near = connected_components(possible_links(members, described, percent))
     clusters = near.join(near.groupBy("component").agg(F.count("*").alias("size")), "component")
     clusters = saved(clusters, "clusters")
     links = saved(links_by_blocks(clusters.where(F.col("size") <= LARGEST_CLUSTER), sets, percent), "similar-nodes")
@@ -264,7 +341,8 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col
 
     def describe(texts: pa.Array, doc_id: pa.Array) -> pa.RecordBatch:
         grams, bounds = shingle_sets(texts, words)
-        return pa.RecordBatch.from_arrays([doc_id, pa.array(np.diff(bounds)), pa.array(_nodes(grams, bounds))], ["doc_id", "n_shingles", "node"])
+        columns = [doc_id, pa.array(np.diff(bounds)), pa.array(_nodes(grams, bounds)), pa.array(sketches(grams, bounds), pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
 
     def sign(texts: pa.Array) -> pa.RecordBatch:
         grams, bounds = shingle_sets(texts, words)
@@ -278,15 +356,17 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col
         return rows.filter(pa.array(_nodes(grams, bounds) == node.to_numpy()))
 
     text = F.col("text")
-    described = saved(map_texts(rows, text, "doc_id long, n_shingles long, node long", describe, {"doc_id": F.col("doc_id")}), "shingle-counts")
+    described = saved(map_texts(rows, text, "doc_id long, n_shingles long, node long, sketch binary", describe, {"doc_id": F.col("doc_id")}), "shingle-counts")
     told = repeats.tell_owners(map_texts(rows, text, repeats.SCHEMA, sign, {}), distinct=True)
     members = saved(told.select(F.explode("found").alias("signature"), F.col("owner").alias("node")).distinct(), "shared-segments")
-    speakers = described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    speakers = described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
+    )
     compared = saved(speakers.join(members.select("node").distinct(), "node", "left_semi"), "compared-documents")
-    texts = rows.join(bounded_broadcast(compared, MAX_LISTED_DOCUMENTS), "doc_id").select("text", "node")
+    texts = rows.join(bounded_broadcast(compared.select("doc_id", "node"), MAX_LISTED_DOCUMENTS), "doc_id").select("text", "node")
     sets = map_texts(texts, text, "node long, grams array<long>", collect, {"node": F.col("node")})
-    components = similar_nodes(members, sets, percent)
-    grouped = described.where("n_shingles > 0").withColumn("class", F.col("node"))
+    components = similar_nodes(members, compared.drop("doc_id"), sets, percent)
+    grouped = described.where("n_shingles > 0").drop("sketch").withColumn("class", F.col("node"))
     if components is not None:
         grouped = grouped.drop("class").join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
     smallest = grouped.groupBy("class").agg(F.min("doc_id").alias("component_id"))

@@ -177,6 +177,17 @@ def edited(texts):
         yield i, text[: len(text) - len(text) // 3] + following[: len(text) // 3]
 
 
+def test_sketches_never_differ_in_more_bits_than_their_sets():
+    draw = np.random.default_rng(5)
+    for size in (1, 20, 70, 130, 300, 5000):
+        left = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
+        right = np.unique(np.r_[left[size // 8 :], draw.integers(0, 2**63, size // 5).astype(np.uint64)])
+        both = shingle_join.sketches(np.r_[left, right], np.array([0, len(left), len(left) + len(right)]))
+        words = min(map(len, both)) // 8
+        folded = [np.bitwise_xor.reduce(np.frombuffer(each, np.uint64).reshape(-1, words)) for each in both]
+        assert np.bitwise_count(folded[0] ^ folded[1]).sum() <= len(np.setxor1d(left, right))
+
+
 @pytest.mark.parametrize("ranges", [1, 4])
 def test_fingerprints(spark, ranges):
     texts = [*ODD_TEXTS, " ".join(WORDS), " ".join(WORDS), " ".join(WORDS[::-1])]
