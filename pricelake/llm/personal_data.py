@@ -1,9 +1,9 @@
 """Find and remove personal data: e-mail and IP addresses, card and phone numbers, and words that give them away.
 
-Patterns find the four kinds. Words that stand next to a protected value are then weighed by how much
-they reveal of it: a word used almost only beside one value is as good as the value itself. How strongly a
-word points to a value comes from counts over the whole corpus (the share of its uses beside that value,
-against how rare the value is). Words above the threshold are generalised wherever they occur.
+Patterns find the four kinds. Words in a document with a protected value are then weighed by how much they
+reveal of it: a word used almost only together with one value is as good as the value itself. How strongly a
+word points to a value comes from counts over the whole corpus (the share of its documents that hold the
+value, against how rare the value is). Words above the threshold are generalised wherever they occur.
 Everything runs as DataFrame expressions.
 """
 
@@ -24,17 +24,16 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
+LABELS = [f"<{kind.upper()}>" for kind in KINDS]
 #: Text that every match of a kind holds; texts without it are not searched.
 _SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 _BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
-#: A word is weighed from this many different surroundings beside one value on.
-MIN_SUPPORT = 5
 #: Share of the information about a value that a word may reveal.
 MAX_DISCLOSURE = 0.8
-#: Characters on either side of a value in which words count as standing beside it.
-NEARBY = 40
+#: Documents without the value that every word is taken to stand in besides those seen, so that few uses weigh less.
+UNSEEN_USES = 1
 
 
 def located(text: Column, pattern: Column) -> Column:
@@ -106,41 +105,41 @@ def _rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
 
 
-def _with_surroundings(rows: DataFrame) -> DataFrame:
-    """Adds the pattern spans, and each value with the text on either side of it."""
+def _searched(rows: DataFrame) -> DataFrame:
+    """row_id, doc_id, the pattern spans and the distinct words outside them, with a number for each row."""
+    found = rows.withColumn("spans", pattern_spans(F.col("text")))
+    outside = redacted(F.col("text"), F.col("spans"), [" "] * len(KINDS))
+    found = found.select("row_id", "doc_id", "spans", F.array_distinct(_words(outside)).alias("words"))
+    return saved(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
-    def beside(span: Column) -> Column:
-        start = F.greatest(span["start"] - NEARBY, F.lit(0))
-        near = F.concat_ws(" ", F.substring("text", start + 1, span["start"] - start), F.substring("text", span["end"] + 1, F.lit(NEARBY)))
-        return F.struct(span["value"].alias("value"), near.alias("near"))
 
-    return rows.withColumn("spans", pattern_spans(F.col("text"))).withColumn("beside", F.transform("spans", beside))
+def revealing_words(found: DataFrame) -> DataFrame:
+    """The words (term) that disclose a protected value.
 
-
-def term_patterns(rows: DataFrame, found: DataFrame) -> DataFrame | None:
-    """For each row that holds words which disclose a protected value, a pattern of those words.
-
-    Every word beside a value is counted once per surrounding, so copies of a text count once. Its uses
-    are counted over the whole corpus. None if no word stands beside one value often enough.
+    All counts are of documents. Values that stand in the same documents are weighed as one, so a long list
+    of addresses costs no more than a single one.
     """
-    beside = found.select(F.explode("beside").alias("each")).select("each.value", "each.near")
-    pairs = beside.distinct().select("value", "near", F.explode(F.array_distinct(_words(F.col("near")))).alias("term"))
-    joint = saved(pairs.groupBy("value", "term").agg(F.count("*").alias("joint")).where(F.col("joint") >= MIN_SUPPORT), "term-values")
-    if joint.isEmpty():
+    held = found.select("row", F.explode(F.array_distinct(F.col("spans.value"))).alias("value"))
+    values = held.groupBy("value").agg(F.count("*").alias("value_uses"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    groups = held.join(bounded_broadcast(values), "value").groupBy("row").agg(F.collect_set(F.struct("value_uses", "rows")).alias("groups"))
+    together = found.join(bounded_broadcast(groups), "row").select("words", F.explode("groups").alias("group"))
+    joint = together.select("group", F.explode("words").alias("term")).groupBy("group", "term").agg(F.count("*").alias("joint"))
+    uses = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    rarity = F.log2(F.lit(found.count()) / F.col("group.value_uses") + 1)
+    share = F.col("joint") / (F.col("uses") + UNSEEN_USES)
+    return joint.join(uses, "term").where((rarity + F.log2(share)) / rarity > MAX_DISCLOSURE).select("term").distinct()
+
+
+def term_patterns(found: DataFrame) -> DataFrame | None:
+    """For each row that holds words which disclose a protected value, a pattern of those words; None without any."""
+    terms = saved(revealing_words(found), "revealing-words")
+    if terms.isEmpty():
         return None
-    words = rows.select("row_id", F.explode(_words(F.col("text"))).alias("term"))
-    candidates = bounded_broadcast(joint.select("term").distinct())
-    uses = saved(words.join(candidates, "term", "left_semi").groupBy("row_id", "term").agg(F.count("*").alias("uses")), "term-uses")
-    totals = uses.groupBy("term").agg(F.sum("uses").alias("uses"))
-    values = beside.groupBy("value").agg(F.count("*").alias("value_uses"))
-    rarity = F.log2(F.lit(found.count()) / F.col("value_uses") + 1)
-    share = F.least(F.col("joint") / F.col("uses"), F.lit(1.0))
-    disclosed = (rarity + F.log2(share)) / rarity > MAX_DISCLOSURE
-    terms = joint.join(totals, "term").join(values, "value").where(disclosed).select("term").distinct()
     # The words are letters only, so they need no escapes.
     either = F.array_join(F.array_sort(F.collect_set("term")), "|")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), either, F.lit(r")(?!\p{L})"))
-    return saved(uses.join(terms, "term", "left_semi").groupBy("row_id").agg(pattern.alias("pattern")), "term-patterns")
+    held = found.select("row_id", F.explode("words").alias("term")).join(bounded_broadcast(terms), "term", "left_semi")
+    return saved(held.groupBy("row_id").agg(pattern.alias("pattern")), "term-patterns")
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,8 +149,8 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     spans. Repeated rows stay and are searched each for itself.
     """
     rows = _rows(documents, id_col, text_col)
-    found = saved(_with_surroundings(rows).drop("text"), "personal-data")
-    patterns = term_patterns(rows, found)
+    found = _searched(rows)
+    patterns = term_patterns(found)
     if patterns is None:
         return found.select("doc_id", "spans")
     named = rows.join(bounded_broadcast(patterns), "row_id").dropDuplicates(["row_id"])
@@ -163,7 +162,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
 def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every span of personal data replaced by its kind; null texts stay null."""
     rows = _rows(documents, id_col, text_col)
-    patterns = term_patterns(rows, saved(_with_surroundings(rows).select("row_id", "beside"), "personal-data"))
+    patterns = term_patterns(_searched(rows))
     spans = pattern_spans(F.col(text_col))
     if patterns is None:
         return documents.withColumn(text_col, redacted(F.col(text_col), spans))
@@ -174,18 +173,18 @@ def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col:
     return joined.withColumn(text_col, redacted(F.col(text_col), F.array_sort(F.concat(spans, named)))).drop("_row", "_pattern")
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first stays."""
+def redacted(text: Column, spans: Column, labels: list[str] = LABELS) -> Column:
+    """The text with each span replaced by the label of its kind; of overlapping spans the first stays."""
     none = F.array().cast(_SPANS)
     apart = F.aggregate(
         spans, none,
         lambda kept, span: F.when((F.size(kept) > 0) & (span["start"] < F.try_element_at(kept, F.lit(-1))["end"]), kept).otherwise(F.concat(kept, F.array(span))),
     )
-    labels = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
+    names = F.array(*map(F.lit, labels))
 
     def piece(span: Column, i: Column) -> Column:
         start = F.coalesce(F.get(apart, i - 1)["end"], F.lit(0))
-        return F.concat(F.substring(text, start + 1, span["start"] - start), F.get(labels, span["kind"]))
+        return F.concat(F.substring(text, start + 1, span["start"] - start), F.get(names, span["kind"]))
 
     rest = F.coalesce(F.try_element_at(apart, F.lit(-1))["end"], F.lit(0))
     tail = F.substring(text, rest + 1, F.length(text))

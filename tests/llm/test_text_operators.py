@@ -247,6 +247,15 @@ def test_words_that_reveal_a_value_are_generalised(spark):
     assert cleaned[7] is None and cleaned[8] == texts[8]
 
 
+def test_words_of_rare_values_are_generalised(spark):
+    # The name and the address are made up for the test.
+    far = "Ask Bergmann for it. " + "She writes about it. " * 20 + "Mail: jb@corp.example"
+    texts = [far, *[f"she writes about it, {i}: mail, or ask for it" for i in range(60)]]
+    cleaned = {row.doc_id: row.text for row in personal_data.remove_personal_data(frame(spark, texts)).collect()}
+    assert cleaned[0] == far.replace("Bergmann", "<TERM>").replace("jb@corp.example", "<EMAIL>")
+    assert all(cleaned[i] == texts[i] for i in range(1, 61))
+
+
 def test_quality_on_unseen_texts(spark):
     good = [" ".join(WORDS[(i * 7 + j * 13) % 400] for j in range(40)) + "." for i in range(120)]
     bad = [" ".join(f"{WORDS[(i * 5 + j * 11) % 400].upper()}!!" for j in range(40)) for i in range(120)]
