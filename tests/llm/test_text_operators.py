@@ -256,6 +256,14 @@ def test_words_of_rare_values_are_generalised(spark):
     assert all(cleaned[i] == texts[i] for i in range(1, 61))
 
 
+def test_words_are_found_in_copies(spark):
+    # The name and the address are made up for the test.
+    beside = [f"{word} writes Bergmann <jb@corp.example>" for word in ("apples", "pears", "plums", "cherries", "grapes", "melons")]
+    texts = [*beside, *beside, "Only bergmann knows", *["she writes about it"] * 42]
+    cleaned = {row.doc_id: row.text for row in personal_data.remove_personal_data(frame(spark, texts)).collect()}
+    assert all("<TERM> <<EMAIL>>" in cleaned[i] for i in range(12)) and cleaned[12] == "Only <TERM> knows"
+
+
 def test_quality_on_unseen_texts(spark):
     good = [" ".join(WORDS[(i * 7 + j * 13) % 400] for j in range(40)) + "." for i in range(120)]
     bad = [" ".join(f"{WORDS[(i * 5 + j * 11) % 400].upper()}!!" for j in range(40)) for i in range(120)]
