@@ -20,6 +20,11 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A digest of a row's id and text, never null; only rows that repeat both share it."""
+    return F.xxhash64(doc_id.cast("long"), F.coalesce(text.cast("string"), F.lit("")))
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared work folder and read it back.
 

@@ -148,6 +148,18 @@ def test_near_copies_equal_brute_force(spark, words, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_text(spark):
+    one, two, three, bad = (" ".join(WORDS[i : i + 60]) for i in (0, 100, 200, 300))
+    rows = [(None, one), (None, two), (5, three), (5, one + " more"), (5, bad), (6, three), (7, ""), (7, ""), (None, None), (9, two), (9, two)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in shingle_join.keep_representatives(documents).collect()]
+    expected = [(5, three), (5, one + " more"), (5, bad), (7, ""), (7, ""), (None, None), (9, two)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+    table = quality.fit([*((text, 1) for text in (one, two, three)), (bad, 0)] * 20)
+    good = [tuple(row) for row in quality.keep_good(documents.where("text <> ''"), table).collect()]
+    assert sorted(good, key=str) == sorted(((i, text) for i, text in rows if text and text != bad), key=str)
+
+
 def test_crowded_clusters_give_the_same_links(spark, monkeypatch):
     documents = frame(spark, near_texts())
     wanted = sorted(shingle_join.join_similar(documents).collect())
