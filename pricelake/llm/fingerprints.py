@@ -3,12 +3,15 @@
 A polynomial hash of every prefix of a text, modulo a prime, gives the hash of any span at once. The
 fingerprint keeps the hashes of the first and last k characters for k on a geometric grid. Where two
 fingerprints stop agreeing is found by binary search, which bounds the longest common extension of the
-texts from either end.
+texts from either end. Between the ends, texts are cut into spans where the characters themselves say so, and
+the fingerprint keeps a hash of each span. Equal passages so have equal spans wherever they stand.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -22,6 +25,11 @@ PRIME = (1 << 31) - 1
 BASE = 1_103_515_245
 #: Grid points per doubling of the length.
 STEPS = 8
+#: Characters that decide whether a span ends behind them; one place in SPAN does, on average.
+WINDOW = 8
+SPAN = 32
+#: Ends that follow another one more closely are passed over; longer spans are cut at this length.
+SHORTEST, LONGEST = 8, 255
 
 _GRID = np.unique(np.round(2 ** (np.arange(40 * STEPS) / STEPS)).astype(np.int64))
 _tables: dict[int, np.ndarray] = {}
@@ -52,6 +60,34 @@ class Prefixes:
         self.sums = _reduced(self.sums)
 
 
+def _spans(size: int, prefix_at) -> str:
+    """Length (8 bits) and hash (16 bits) of each span of the text, in order."""
+    sums = prefix_at(np.arange(size + 1))
+    back = _powers(pow(BASE, -1, PRIME), size + 1)
+    windows = _reduced((sums[WINDOW:] - sums[:-WINDOW]) % PRIME * back[: max(size + 1 - WINDOW, 0)])
+    ends = np.flatnonzero((windows * 0x9E3779B1 >> 16) % SPAN == 0) + WINDOW
+    ends = ends[np.diff(ends, prepend=-SHORTEST) >= SHORTEST]
+    edges = np.unique(np.concatenate([[0], ends, [size]]))
+    pieces = -(-np.diff(edges) // LONGEST)
+    first = np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(edges[:-1], pieces) + (np.arange(len(first)) - first) * LONGEST
+    stops = np.append(starts[1:], size)[: len(starts)]
+    hashes = _reduced((sums[stops] - sums[starts]) % PRIME * back[starts])
+    marks = ((stops - starts) << 16 | hashes & 0xFFFF).astype(">u4")
+    return base64.b64encode(marks.view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()).decode()
+
+
+def _shared_between(left: str, right: str, start: int, end: int) -> int:
+    """Characters in equal spans of two texts, without their first `start` and last `end` characters."""
+    counts = []
+    for spans in (left, right):
+        marks = np.frombuffer(base64.b64decode(spans), np.uint8).reshape(-1, 3).astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+        stops = np.cumsum(marks >> 16)
+        size = int(stops[-1]) if len(stops) else 0
+        counts.append(Counter(marks[(stops - (marks >> 16) >= start) & (stops <= size - end)].tolist()))
+    return sum((mark >> 16) * count for mark, count in (counts[0] & counts[1]).items())
+
+
 def fingerprint(size: int, prefix_at) -> str:
     """The fingerprint of a text of `size` characters whose prefix hashes `prefix_at(lengths)` gives."""
     grid = _GRID[: np.searchsorted(_GRID, size)]
@@ -59,7 +95,7 @@ def fingerprint(size: int, prefix_at) -> str:
     rest = size - grid
     tails = _reduced((whole - prefix_at(rest)) % PRIME * _powers(pow(BASE, -1, PRIME), size + 1)[rest])
     marks = np.concatenate([prefix_at(grid), tails])
-    return f"{size:x}.{whole:08x}." + (marks & 0xFFFF).astype(">u2").tobytes().hex()
+    return f"{size:x}.{whole:08x}." + (marks & 0xFFFF).astype(">u2").tobytes().hex() + "." + _spans(size, prefix_at)
 
 
 def _common(left: str, right: str) -> int:
@@ -75,17 +111,19 @@ def _common(left: str, right: str) -> int:
 
 
 def likeness(left: str, right: str) -> float:
-    """Share of the longer text that both texts have in common at their start and end, from 0 to 1."""
+    """Share of the longer text that both texts have in common, at their ends or in equal spans between, from 0 to 1."""
     if left == right:
         return 1.0
-    sizes, marks = [], []
+    sizes, marks, spans = [], [], []
     for print_ in (left, right):
-        size, _, grid = print_.split(".")
+        size, _, grid, inner = print_.split(".")
+        spans.append(inner)
         sizes.append(int(size, 16))
         marks.append((grid[: len(grid) // 2], grid[len(grid) // 2 :]))
     if not min(sizes):
         return 0.0
-    shared = sum(int(_GRID[n - 1]) for n in (_common(*ends) for ends in zip(*marks)) if n)
+    start, end = (int(_GRID[n - 1]) if n else 0 for n in (_common(*ends) for ends in zip(*marks)))
+    shared = start + end + _shared_between(*spans, start, end)
     return min(shared, min(sizes)) / max(sizes)
 
 

@@ -216,6 +216,18 @@ def test_fingerprints(spark, ranges):
     assert rows[last - 1].near_next == 1.0
 
 
+def test_equal_middles_count_as_likeness():
+    def mark(text):
+        return fingerprints.fingerprint(len(text), fingerprints.Prefixes(text).sums.__getitem__)
+
+    text = " ".join(WORDS)
+    spread = " ".join("new" if i % 80 == 40 else word for i, word in enumerate(WORDS))
+    for near in ("X" + text[1:-1] + "Y", "moved " * 20 + text[:-1], spread, text[900:] + text[:900]):
+        assert fingerprints.likeness(mark(text), mark(near)) > 0.7
+    assert fingerprints.likeness(mark(text), mark(" ".join(WORDS[::-1]))) < 0.1
+    assert fingerprints.likeness(mark("x" * 5000), mark("y" + "x" * 4998 + "y")) > 0.9
+
+
 def test_fingerprints_of_lone_and_no_documents(spark):
     lone = fingerprints.compare_neighbours(frame(spark, ["abcdef"])).collect()
     assert [row.edited_sha256 for row in lone] == [hashlib.sha256(b"abcdab").hexdigest()]
