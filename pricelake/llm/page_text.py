@@ -34,7 +34,7 @@ INLINE = {
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: Elements that hold the main text.
 MAIN = {"article", "main"}
-#: Words in class, id or role names of boilerplate.
+#: Words in class, id or role names of boilerplate. Names that hold one among others only count against short texts.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|header|login|masthead|menu|modal"
     r"|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
@@ -42,13 +42,37 @@ FURNITURE_NAMES = re.compile(
 )
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 
+#: Names of an article's own heading, and ends of names of the boxes that page builders put around any text.
+TITLE_NAMES = re.compile(r"(?:article|entry|post|story)-header", re.I)
+BOX_ENDS = re.compile(r"[_-]widget(?:[_-](?:container|wrap|wrapper))?$", re.I)
+#: Cost of calling a text content within an element whose name holds a word of boilerplate among others.
+PARTLY_NAMED = 4.0
+
 FOLLOWING, SIBLING = 1.0, 0.5
 
 
+def _boilerplate_name(names: list[str], in_main: bool) -> str:
+    """Whether one of the names is a word of boilerplate ("whole"), holds one among others ("part"), or none does ("")."""
+    found = ""
+    for name in names:
+        name = BOX_ENDS.sub("", name)
+        match = FURNITURE_NAMES.search(name)
+        if not match or TITLE_NAMES.fullmatch(name) or in_main and name.lower() == "header":
+            continue
+        if match[0] == name:
+            return "whole"
+        found = "part"
+    return found
+
+
 def read_blocks(page: str) -> list[dict]:
-    """Blocks of text in page order: text, linked characters, parent element, and what surrounds them."""
+    """Blocks of text in page order: text, linked characters, parent element, and what surrounds them.
+
+    `named` has the number of each element around the block that is named like boilerplate, and how.
+    """
     blocks: list[dict] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, in furniture, in main text
+    # tag, number, in furniture, in main text (2) or its heading (1), elements named like boilerplate
+    stack: list[tuple[str, int, bool, int, tuple]] = [("", 0, False, 0, ())]
     parts: list[str] = []
     linked = opened = links = 0
 
@@ -58,7 +82,7 @@ def read_blocks(page: str) -> list[dict]:
         parts.clear()
         if text:
             holder = next(element for element in reversed(stack) if element[0] not in INLINE)
-            blocks.append({"text": text, "linked": min(linked, len(text)), "parent": stack[-2][1] if len(stack) > 1 else 0, "furniture": holder[2], "main": holder[3]})
+            blocks.append({"text": text, "linked": min(linked, len(text)), "parent": stack[-2][1] if len(stack) > 1 else 0, "furniture": holder[2], "main": holder[3], "named": holder[4]})
         linked = 0
 
     at = 0
@@ -98,28 +122,49 @@ def read_blocks(page: str) -> list[dict]:
             continue
         if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1][0] == name:
             stack.pop()  # these end where the next one begins
-        named = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
+        names = " ".join("".join(found) for found in _NAMES.findall(attributes)).split() if attributes else []
         opened += 1
-        furniture = stack[-1][2] or bool(named and FURNITURE_NAMES.search(named))
-        inner = stack[-1][3]
-        if name in FURNITURE and not (name == "header" and inner):
+        _, _, furniture, inner, named = stack[-1]
+        title = any(map(TITLE_NAMES.fullmatch, names))
+        if name in FURNITURE and not (name == "header" and (inner or title)):
             furniture = True
-        inner = inner or name in MAIN or bool(named and MAIN_NAMES.search(named))
-        stack.append((name, opened, furniture, inner))
+        if name not in ("html", "body") and (how := _boilerplate_name(names, inner > 0)):
+            named = (*named, (opened, how))
+        if name in MAIN or any(MAIN_NAMES.search(each) and not FURNITURE_NAMES.search(each) for each in names):
+            inner = 2
+        stack.append((name, opened, furniture, max(inner, int(title)), named))
+
+
+def shares_held(blocks: list[dict], has_main: bool) -> dict[int, float]:
+    """For each element named like boilerplate, its share of the page's main text, or of all text if none is marked."""
+    held: dict[int, float] = {}
+    text = [block for block in blocks if not block["furniture"] and (block["main"] == 2 or not has_main)]
+    total = sum(len(block["text"]) for block in text)
+    for block in text:
+        for element, _ in block["named"]:
+            held[element] = held.get(element, 0.0) + len(block["text"]) / total
+    return held
 
 
-def leaning(block: dict, has_main: bool) -> float:
+def leaning(block: dict, has_main: bool, held: dict[int, float]) -> float:
     """Cost of calling the block boilerplate, less the cost of calling it content.
 
     Where a page marks its main text, that decides; elsewhere long sentences with few links are content.
+    An element named like boilerplate counts against its text, but the less the more it holds beyond half of
+    the main text: such names then tell of the page's layout.
     """
     if block["furniture"]:
         return -12.0
-    if has_main:
-        return 6.0 if block["main"] else -6.0
     size = len(block["text"])
     ends = 1.0 if block["text"][-1] in ".!?…\"'”»" else -0.5
-    return 0.5 + min(size / 60, 4.0) + ends - 6.0 * block["linked"] / size
+    by_text = 0.5 + min(size / 60, 4.0) + ends - 6.0 * block["linked"] / size
+    plain = (6.0 if block["main"] else -6.0) if has_main else by_text
+    least = plain
+    for element, how in block["named"]:
+        weight = min(1.0, 2 - 2 * held.get(element, 0.0))
+        against = -12.0 if how == "whole" else min(plain, by_text - PARTLY_NAMED)
+        least = min(least, (1 - weight) * plain + weight * against)
+    return least
 
 
 def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -180,7 +225,7 @@ def minimum_cut(leanings: list[float], edges: list[tuple[int, int, float]]) -> l
 def main_text(page: str) -> str:
     """The content blocks of a page, one per line; empty if there are none."""
     blocks = read_blocks(page)
-    has_main = any(block["main"] and not block["furniture"] for block in blocks)
+    has_main = any(block["main"] == 2 and not block["furniture"] for block in blocks)
     last: dict[int, int] = {}
     edges = []
     for i, block in enumerate(blocks):
@@ -189,7 +234,8 @@ def main_text(page: str) -> str:
         if block["parent"] in last and last[block["parent"]] < i - 1:
             edges.append((last[block["parent"]], i, SIBLING))
         last[block["parent"]] = i
-    kept = minimum_cut([leaning(block, has_main) for block in blocks], edges)
+    held = shares_held(blocks, has_main)
+    kept = minimum_cut([leaning(block, has_main, held) for block in blocks], edges)
     return "\n".join(block["text"] for block, keep in zip(blocks, kept) if keep)
 
 

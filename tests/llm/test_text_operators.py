@@ -311,6 +311,16 @@ def test_page_text(spark):
     assert texts == {0: "Title\nFirst & more text, long enough.\nSecond one.\none\ntwo", 1: "", 2: "", 3: "plain text", 4: "a"}
 
 
+@pytest.mark.parametrize("outer", ["<body class='has-sidebar'>", "<body class=no-sidebar>", "<body><div class='page sidebar'>", "<body><div class='elementor-widget-container'>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_of_the_layout_do_not_drop_the_text(outer, tag):
+    body = ["A first paragraph that is long enough to be read as a text, with a full stop.", "And a second one, which goes on for about as long as the first did."]
+    title = "<div class='entry-header'><h1>Title</h1></div>"
+    page = f"<html>{outer}<{tag}>{title}<p>{body[0]}<p>{body[1]}</{tag}><div class='share-buttons'><a href=/>Share</a></div><div class=ad>Buy now.</div>"
+    assert page_text.main_text(page).split("\n")[-2:] == body
+    assert tag == "div" or page_text.main_text(page).startswith("Title")
+
+
 def test_minimum_cut_is_least():
     random = np.random.Generator(np.random.PCG64(3))
     for _ in range(60):
