@@ -1,19 +1,20 @@
-"""Find and remove personal data: e-mail and IP addresses, card and phone numbers, and words that give them away.
+"""Find and remove personal data: e-mail and IP addresses, card and phone numbers, and names that give them away.
 
-Patterns find the four kinds. Words in a document with a protected value are then weighed by how much they
-reveal of it: a word used almost only together with one value is as good as the value itself. How strongly a
-word points to a value comes from counts over the whole corpus (the share of its documents that hold the
-value, against how rare the value is). Words above the threshold are generalised wherever they occur.
-Everything runs as DataFrame expressions.
+Patterns find the four kinds. A name in a document with a protected value is then weighed by how much it reveals
+of it. Counts over the whole corpus tell how many bits are missing to know the value once the name is known: none
+if the name only occurs together with the value, more the oftener it occurs without it. Names that leave too
+little unknown are generalised wherever they occur. The measure depends on the documents with the name alone, so
+it is the same in a small and in a large corpus. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.frames import read, saved
-from pricelake.sources.lookups import bounded_broadcast
 
 #: Kinds in reporting order. Starts are tied to the edge of a run of characters, or to the end of the match
 #: before, so a long run is read once; the matches stay the leftmost ones.
@@ -30,27 +31,60 @@ _SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 _BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
-#: Share of the information about a value that a word may reveal.
-MAX_DISCLOSURE = 0.8
-#: Documents without the value that every word is taken to stand in besides those seen, so that few uses weigh less.
+#: A name that leaves at most so many bits of a value unknown gives it away.
+MISSING_BITS = 1.0
+#: Documents without the value that every name is taken to stand in besides those seen, so that few uses weigh less.
 UNSEEN_USES = 1
+#: A word with a capital within a sentence, as names have.
+_NAME = r"(?<=[\p{L}\p{N},;)>\]][\x20]{1,2}|[(<\[])\p{Lu}[\p{L}\p{M}]+"
+_NOT_WORD = r"[^\p{L}\p{M}]+"
+#: Items taken together when a long array is read, and characters when a long text is cut.
+_BLOCK = 256
+_CUT = 1024
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed a single time, however often `use` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def walk(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Read an array from left to right with a place in the text, from 0 on: the struct of the last place, `at`, and `out`.
+
+    `step(at, item)` gives the next place and the results (an array of `kind`) that the item adds. Results are
+    gathered in blocks, so the time is about proportional to the length of the array.
+    """
+
+    def next_item(seen: Column, item: Column) -> Column:
+        at, more = step(seen["at"], item)
+        return F.struct(at.cast("int").alias("at"), F.concat(seen["out"], more).alias("out"))
 
+    def all_blocks(every: Column) -> Column:
+        def next_block(seen: Column, block: Column) -> Column:
+            start = F.struct(seen["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+            done = F.aggregate(F.slice(every, block * _BLOCK + 1, _BLOCK), start, next_item)
+            return once(done, lambda part: F.struct(part["at"].alias("at"), F.concat(seen["out"], F.array(part["out"])).alias("out")))
 
-def located(text: Column, pattern: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        blocks = F.sequence(F.lit(0), (F.size(every) / _BLOCK).cast("int"))
+        return F.aggregate(blocks, none, next_block, lambda seen: F.struct(seen["at"].alias("at"), F.flatten(seen["out"]).alias("out")))
+
+    return once(items, all_blocks)
+
+
+def located(text: Column, pattern: str) -> Column:
     """Leftmost, non-overlapping matches as an array of (start, end, value), in code points."""
     between = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(between, matches, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def step(seen: Column, item: Column) -> Column:
-        start = seen["at"] + item["gap"]
+    def step(at: Column, item: Column) -> tuple[Column, Column]:
+        start = at + item["gap"]
         end = start + F.coalesce(F.length(item["hit"]), F.lit(0))
-        found = F.struct(start.alias("start"), end.alias("end"), item["hit"].alias("value"))
-        grown = F.when(item["hit"].isNull(), seen["found"]).otherwise(F.concat(seen["found"], F.array(found)))
-        return F.struct(end.alias("at"), grown.alias("found"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), item["hit"].alias("value")))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda seen: seen["found"])
+    # The last gap has no match behind it.
+    return F.filter(walk(steps, "struct<start:int,end:int,value:string>", step)["out"], lambda found: found["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -77,26 +111,57 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(text: Column, pattern: Column, kind: str) -> Column:
+def _valid_matches(text: Column, kind: str) -> Column:
+    return F.filter(located(text, PATTERNS[kind]), lambda hit: _valid(kind, hit["value"]))
+
+
+def _spans(found: Column, kind: str) -> Column:
     number = KINDS.index(kind)
 
     def span(hit: Column) -> Column:
         return F.struct(hit["start"].alias("start"), F.lit(number).alias("kind"), hit["end"].alias("end"), hit["value"].alias("value"))
 
-    return F.transform(F.filter(located(text, pattern), lambda hit: _valid(kind, hit["value"])), span)
+    return F.transform(found, span)
 
 
 def pattern_spans(text: Column) -> Column:
     """All valid matches of the four kinds: (start, kind number, end, value) by start, then kind."""
     every = []
-    for kind, pattern in PATTERNS.items():
+    for kind in PATTERNS:
         possible = text.contains(_SIGNS[kind]) if _SIGNS[kind] else text.rlike("[0-9][ -]?[0-9]")
-        every.append(F.when(possible, _spans(text, F.lit(pattern), kind)).otherwise(F.array().cast(_SPANS)))
-    return F.array_sort(F.concat(*every))
+        every.append(F.when(possible, _spans(_valid_matches(text, kind), kind)).otherwise(F.array().cast(_SPANS)))
+    return F.sort_array(F.concat(*every))
+
+
+def name_spans(text: Column, names: Column) -> Column:
+    """All uses of the given names (lower case) in any case; none if `names` is null."""
+    found = F.filter(located(text, r"[\p{L}\p{M}]+"), lambda hit: F.array_contains(names, F.lower(hit["value"])))
+    return F.when(names.isNull(), F.array().cast(_SPANS)).otherwise(_spans(found, "term"))
+
 
+def redacted(text: Column, spans: Column, labels: list[str] = LABELS) -> Column:
+    """The text with each span replaced by the label of its kind; of overlapping spans the first stays."""
+    names = F.array(*map(F.lit, labels))
+    # Long texts are cut first, since finding a place in a text means reading it from its beginning.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CUT}}}"), F.lit(0))
+
+    def replace(given: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = (start / _CUT).cast("int")
+            near = F.array_join(F.slice(given["pieces"], first + 1, (end / _CUT).cast("int") - first + 1), "")
+            return F.substring(near, start % _CUT + 1, end - start)
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) >= 4)
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            shown = F.array(part(at, span["start"]), F.get(names, span["kind"]))
+            inside = span["start"] < at
+            return F.when(inside, at).otherwise(span["end"]), F.when(inside, F.array().cast("array<string>")).otherwise(shown)
+
+        def whole(done: Column) -> Column:
+            return F.concat(F.array_join(done["out"], ""), part(done["at"], F.length(text)))
+
+        return once(walk(given["spans"], "string", step), whole)
+
+    return once(spans, lambda own: F.when(F.size(own) == 0, text).otherwise(once(F.struct(own.alias("spans"), pieces.alias("pieces")), replace)))
 
 
 def _rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -106,89 +171,68 @@ def _rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _searched(rows: DataFrame) -> DataFrame:
-    """row_id, doc_id, the pattern spans and the distinct words outside them, with a number for each row."""
+    """row_id, doc_id, the pattern spans, and the distinct names outside them in rows that have any."""
     found = rows.withColumn("spans", pattern_spans(F.col("text")))
-    outside = redacted(F.col("text"), F.col("spans"), [" "] * len(KINDS))
-    found = found.select("row_id", "doc_id", "spans", F.array_distinct(_words(outside)).alias("words"))
-    return saved(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    names = F.regexp_extract_all(redacted(F.col("text"), F.col("spans"), ["."] * len(KINDS)), F.lit(_NAME), F.lit(0))
+    names = F.when(F.size("spans") > 0, F.array_distinct(F.transform(names, F.lower)))
+    return saved(found.select("row_id", "doc_id", "spans", names.alias("names")), "personal-data")
 
 
-def revealing_words(found: DataFrame) -> DataFrame:
-    """The words (term) that disclose a protected value.
+def revealing_names(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The names (term) that give away a protected value, and the rows that hold any possible name (row_id, term, n).
 
-    All counts are of documents. Values that stand in the same documents are weighed as one, so a long list
-    of addresses costs no more than a single one.
+    All counts are of rows of `rows`. Values that stand in the same rows are weighed as one, so a long list of
+    addresses costs no more than a single one.
     """
-    held = found.select("row", F.explode(F.array_distinct(F.col("spans.value"))).alias("value"))
-    values = held.groupBy("value").agg(F.count("*").alias("value_uses"), F.bit_xor(F.xxhash64("row")).alias("rows"))
-    groups = held.join(bounded_broadcast(values), "value").groupBy("row").agg(F.collect_set(F.struct("value_uses", "rows")).alias("groups"))
-    together = found.join(bounded_broadcast(groups), "row").select("words", F.explode("groups").alias("group"))
-    joint = together.select("group", F.explode("words").alias("term")).groupBy("group", "term").agg(F.count("*").alias("joint"))
-    uses = found.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    rarity = F.log2(F.lit(found.count()) / F.col("group.value_uses") + 1)
-    share = F.col("joint") / (F.col("uses") + UNSEEN_USES)
-    return joint.join(uses, "term").where((rarity + F.log2(share)) / rarity > MAX_DISCLOSURE).select("term").distinct()
-
-
-def term_patterns(found: DataFrame) -> DataFrame | None:
-    """For each row that holds words which disclose a protected value, a pattern of those words; None without any."""
-    terms = saved(revealing_words(found), "revealing-words")
-    if terms.isEmpty():
-        return None
-    # The words are letters only, so they need no escapes.
-    either = F.array_join(F.array_sort(F.collect_set("term")), "|")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), either, F.lit(r")(?!\p{L})"))
-    held = found.select("row_id", F.explode("words").alias("term")).join(bounded_broadcast(terms), "term", "left_semi")
-    return saved(held.groupBy("row_id").agg(pattern.alias("pattern")), "term-patterns")
+    private = found.where("size(names) > 0").withColumn("row", F.monotonically_increasing_id())
+    private = saved(private.select("row", "names", F.array_distinct(F.col("spans.value")).alias("held")), "private-rows")
+    held = private.select("row", F.explode("held").alias("value"))
+    values = held.groupBy("value").agg(F.bit_xor(F.xxhash64("row")).alias("rows"))
+    groups = held.join(values, "value").select("row", F.col("rows").alias("group")).distinct()
+    together = groups.join(private.select("row", F.explode("names").alias("term")), "row")
+    joint = together.groupBy("group", "term").agg(F.count("*").alias("joint")).groupBy("term").agg(F.max("joint").alias("joint"))
+    joint = saved(joint, "names-beside-values")
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term")
+    holders = rows.select("row_id", words).join(joint.select("term"), "term").groupBy("row_id", "term").agg(F.count("*").alias("n"))
+    holders = saved(holders, "rows-with-names")
+    uses = holders.groupBy("term").agg(F.sum("n").alias("uses"))
+    missing = -F.log2(F.col("joint") / (F.col("uses") + UNSEEN_USES))
+    return joint.join(uses, "term").where(missing <= MISSING_BITS).select("term"), holders
+
+
+def names_by_row(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """row_id and the revealing names in that row, for the rows that hold any."""
+    terms, holders = revealing_names(rows, found)
+    return saved(holders.join(terms, "term").groupBy("row_id").agg(F.sort_array(F.collect_set("term")).alias("names")), "revealing-names")
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The spans of personal data in every text: doc_id and spans (start, kind, end, value) by start.
 
     `kind` indexes KINDS; offsets are code points from 0, ends exclusive. Null texts are empty and have no
-    spans. Repeated rows stay and are searched each for itself.
+    spans. Repeated rows stay and are searched each for itself. Only words that stand somewhere with a capital
+    within a sentence count as names.
     """
     rows = _rows(documents, id_col, text_col)
     found = _searched(rows)
-    patterns = term_patterns(found)
-    if patterns is None:
-        return found.select("doc_id", "spans")
-    named = rows.join(bounded_broadcast(patterns), "row_id").dropDuplicates(["row_id"])
-    named = named.select("row_id", _spans(F.col("text"), F.col("pattern"), "term").alias("named"))
-    spans = F.when(F.col("named").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "named")))
+    named = rows.join(names_by_row(rows, found), "row_id").dropDuplicates(["row_id"])
+    named = named.select("row_id", name_spans(F.col("text"), F.col("names")).alias("named"))
+    spans = F.when(F.col("named").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", "named")))
     return found.join(named, "row_id", "left").select("doc_id", spans.alias("spans"))
 
 
 def remove_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with every span of personal data replaced by its kind; null texts stay null."""
-    rows = _rows(documents, id_col, text_col)
-    patterns = term_patterns(_searched(rows))
-    spans = pattern_spans(F.col(text_col))
-    if patterns is None:
-        return documents.withColumn(text_col, redacted(F.col(text_col), spans))
-    terms = patterns.select(F.col("row_id").alias("_row"), F.col("pattern").alias("_pattern"))
-    row_id = F.xxhash64(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
-    named = F.when(F.col("_pattern").isNull(), F.array().cast(_SPANS)).otherwise(_spans(F.col(text_col), F.col("_pattern"), "term"))
-    joined = documents.join(bounded_broadcast(terms), row_id == F.col("_row"), "left")
-    return joined.withColumn(text_col, redacted(F.col(text_col), F.array_sort(F.concat(spans, named)))).drop("_row", "_pattern")
+    """The documents with every span of personal data replaced by its kind.
 
-
-def redacted(text: Column, spans: Column, labels: list[str] = LABELS) -> Column:
-    """The text with each span replaced by the label of its kind; of overlapping spans the first stays."""
-    none = F.array().cast(_SPANS)
-    apart = F.aggregate(
-        spans, none,
-        lambda kept, span: F.when((F.size(kept) > 0) & (span["start"] < F.try_element_at(kept, F.lit(-1))["end"]), kept).otherwise(F.concat(kept, F.array(span))),
-    )
-    names = F.array(*map(F.lit, labels))
-
-    def piece(span: Column, i: Column) -> Column:
-        start = F.coalesce(F.get(apart, i - 1)["end"], F.lit(0))
-        return F.concat(F.substring(text, start + 1, span["start"] - start), F.get(names, span["kind"]))
-
-    rest = F.coalesce(F.try_element_at(apart, F.lit(-1))["end"], F.lit(0))
-    tail = F.substring(text, rest + 1, F.length(text))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(apart, piece), ""), tail))
+    All rows and columns stay, whatever their names; null texts stay null, and repeated or missing ids do not matter.
+    """
+    rows = _rows(documents, id_col, text_col)
+    named = names_by_row(rows, _searched(rows))
+    row_id = F.xxhash64(documents[id_col].cast("long"), F.coalesce(documents[text_col].cast("string"), F.lit("")))
+    joined = documents.join(named, row_id == named["row_id"], "left")
+    text = documents[text_col]
+    spans = F.sort_array(F.concat(pattern_spans(text), name_spans(text, named["names"])))
+    return joined.select(*[redacted(text, spans).alias(name) if name == text_col else documents[name] for name in documents.columns])
 
 
 def _listed(spans: Column) -> Column:

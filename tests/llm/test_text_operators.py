@@ -288,6 +288,40 @@ def test_words_are_found_in_copies(spark):
     assert all("<TERM> <<EMAIL>>" in cleaned[i] for i in range(12)) and cleaned[12] == "Only <TERM> knows"
 
 
+def test_names_are_chosen_by_the_share_of_their_documents_with_the_value(spark):
+    # The names and addresses are made up for the test.
+    random = np.random.Generator(np.random.PCG64(4))
+    names = ["Ana", "Bergmann", "Dupont", "Silva", "Oliveira", "Novák"]
+    for unrelated in (0, 500):
+        texts = []
+        for _ in range(60):
+            name, value = random.integers(0, 6, 2)
+            address = f" Mail m{value}@x.example." if random.random() < 0.6 else ""
+            texts.append(f"We asked {names[name if random.random() < 0.3 else value]} for it.{address}")
+        texts += [None, "", "We asked Li for it."]
+        holders = {name: [i for i, text in enumerate(texts) if text and f" {name} " in text] for name in names}
+        values = {i: re.findall(r"\S+@x\.example", text or "") for i, text in enumerate(texts)}
+        chosen = set()
+        for name, rows in holders.items():
+            joint = collections.Counter(value for i in rows for value in values[i])
+            if joint and max(joint.values()) / (len(rows) + 1) >= 0.5:
+                chosen.add(name)
+        assert 0 < len(chosen) < len(names)
+        texts += ["Nothing of this kind is in here."] * unrelated
+        found = personal_data.find_personal_data(frame(spark, texts)).collect()
+        assert {span.value for row in found for span in row.spans if span.kind == 4} == chosen
+
+
+def test_a_text_with_many_addresses(spark):
+    # The addresses are made up for the test.
+    text = " ".join(f"write to u{i}@x.example," for i in range(10_000))
+    rows = [(1, text, "kept", 2), (None, "x é@a.b y@c.de", "a", 3), (None, None, "b", 4), (1, "", "c", 5), (1, "", "c", 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row_id string, names int")
+    cleaned = [tuple(row) for row in personal_data.remove_personal_data(documents).collect()]
+    expected = [(1, "write to <EMAIL>, " * 9999 + "write to <EMAIL>,", "kept", 2), (None, "x é@a.b <EMAIL>", "a", 3), *rows[2:]]
+    assert sorted(cleaned, key=str) == sorted(expected, key=str)
+
+
 def test_quality_on_unseen_texts(spark):
     good = [" ".join(WORDS[(i * 7 + j * 13) % 400] for j in range(40)) + "." for i in range(120)]
     bad = [" ".join(f"{WORDS[(i * 5 + j * 11) % 400].upper()}!!" for j in range(40)) for i in range(120)]
