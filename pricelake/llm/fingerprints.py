@@ -188,7 +188,7 @@ def compare_neighbours(documents: DataFrame, id_col: str = "doc_id", text_col: s
     hosts = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}  # the range ahead of each first row
     guests = spark.createDataFrame(list(hosts.items()) or [(0, 0)], "key long, host int")
     own = rows.withColumn("part", range_of("key")).withColumn("guest", F.lit(False))
-    invited = rows.join(F.broadcast(guests), "key").groupBy("host").agg(F.min(F.struct((-F.col("key")).alias("order"), "text", "doc_id")).alias("row"))
+    invited = rows.join(F.broadcast(guests), "key").groupBy("host").agg(F.min(F.struct(F.bitwise_not("key").alias("order"), "text", "doc_id")).alias("row"))
     visitors = invited.select(F.col("host").alias("part"), F.lit(True).alias("guest"), "row.doc_id", "row.text")
     everyone = own.select("part", "guest", "doc_id", "text").unionByName(visitors)
     ordered = everyone.repartition(ranges, "part").sortWithinPartitions("part", "guest", F.desc_nulls_last("doc_id"), "text")

@@ -25,6 +25,14 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id.cast("long"), F.coalesce(text.cast("string"), F.lit("")))
 
 
+def free_name(frame: DataFrame, wanted: str = "_row") -> str:
+    """A column name that the frame does not use yet."""
+    used = {name.lower() for name in frame.columns}
+    while wanted in used:
+        wanted += "_"
+    return wanted
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared work folder and read it back.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.frames import map_texts, read, row_key
+from pricelake.llm.frames import free_name, map_texts, read, row_key
 from pricelake.llm.words import mix, pair_up, text_bytes, word_hashes, word_spans
 
 TABLE_BITS = 18
@@ -128,6 +128,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(documents: DataFrame, table: np.ndarray) -> DataFrame:
     """The documents that score at least KEEP_FROM, with all their columns; each row is judged by its own text."""
-    keyed = documents.withColumn("_row", row_key(F.col("doc_id"), F.col("text")))
-    rejected = score_texts(keyed, table, id_col="_row").where(F.col("score") < KEEP_FROM).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(rejected, "_row", "left_anti").drop("_row")
+    row = free_name(documents)
+    keyed = documents.withColumn(row, row_key(F.col("doc_id"), F.col("text")))
+    rejected = score_texts(keyed, table, id_col=row).where(F.col("score") < KEEP_FROM).select(F.col("doc_id").alias(row)).distinct()
+    return keyed.join(rejected, row, "left_anti").drop(row)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import repeats
-from pricelake.llm.frames import map_texts, read, saved
+from pricelake.llm.frames import map_texts, read, row_key, saved
 from pricelake.llm.words import text_bytes, window_hashes, word_hashes, word_spans
 from pricelake.sources.lookups import bounded_broadcast
 
@@ -172,11 +172,17 @@ def cut_repeated_passages(documents: DataFrame, length: int = 35, id_col: str =
 
 
 def without_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
-    """The documents with repeated passages cut out; texts without any stay as they are, white space included."""
-    cut = cut_repeated_passages(documents, length).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("kept").alias("_kept"))
-    changed = saved(cut.dropDuplicates(["_id"]), "cut-texts")
-    joined = documents.join(changed, documents["doc_id"].eqNullSafe(changed["_id"]), "left")
-    return joined.withColumn("text", F.coalesce("_kept", "text")).drop("_id", "_kept")
+    """The documents with repeated passages cut out; texts without any stay as they are, white space included.
+
+    Each row is cut by its own text, so repeated and missing ids do not matter. All columns stay.
+    """
+    row = row_key(documents["doc_id"], documents["text"])
+    keyed = documents.select(row.alias("row"), "text")
+    cut = cut_repeated_passages(keyed, length, id_col="row").where("n_removed > 0").select(F.col("doc_id").alias("row"), "kept")
+    changed = saved(cut.dropDuplicates(["row"]), "cut-texts")
+    joined = documents.join(changed, row == changed["row"], "left")
+    text = F.coalesce(changed["kept"], documents["text"]).alias("text")
+    return joined.select(*[text if name == "text" else documents[name] for name in documents.columns])
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import repeats
 from pricelake.llm.components import connected_components, join_labels
-from pricelake.llm.frames import list_array, map_texts, read, row_key, saved
+from pricelake.llm.frames import free_name, list_array, map_texts, read, row_key, saved
 from pricelake.llm.tokens import gather
 from pricelake.llm.words import mix, pair_up, text_bytes, window_hashes, word_hashes, word_spans
 from pricelake.sources.lookups import bounded_broadcast
@@ -380,21 +380,23 @@ def keep_representatives(documents: DataFrame, words: int = 5, percent: int = 80
     Rows are told apart by id and text, so different texts under one id or without an id all stay. Texts
     without words are no copies of each other.
     """
-    keyed = documents.withColumn("_row", row_key(F.col("doc_id"), F.col("text")))
-    joined = join_similar(keyed, words, percent, id_col="_row").where("n_shingles > 0").select(F.col("doc_id").alias("_row"), "component_id")
+    row = free_name(documents)
+    keyed = documents.withColumn(row, row_key(F.col("doc_id"), F.col("text")))
+    names = keyed.select(F.col(row).alias("row"), "doc_id").distinct()
+    joined = join_similar(keyed, words, percent, id_col=row).where("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id")
     joined = saved(joined.distinct(), "near-copies")
     crowds = joined.groupBy("component_id").agg(F.count("*").alias("size")).where("size > 1").select("component_id")
-    copies = saved(joined.join(crowds, "component_id").join(keyed.select("_row", "doc_id").distinct(), "_row"), "copies")
-    first = copies.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first"))
-    others = copies.select("_row").join(first.select(F.col("first._row").alias("_row")), "_row", "left_anti")
+    copies = saved(joined.join(crowds, "component_id").join(names, "row"), "copies")
+    first = copies.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
+    others = copies.select("row").join(first.select(F.col("first.row").alias("row")), "row", "left_anti")
     # Rows that repeat both id and text share a key; where they have words, one of them stays.
-    repeated = keyed.groupBy("_row").agg(F.count("*").alias("size")).where("size > 1").join(joined, "_row", "left_semi").select("_row")
-    repeated = saved(repeated, "repeated-rows")
-    kept = keyed.join(others, "_row", "left_anti")
+    repeated = keyed.groupBy(F.col(row).alias("row")).agg(F.count("*").alias("size")).where("size > 1").join(joined, "row", "left_semi")
+    repeated = saved(repeated.select(F.col("row").alias(row)), "repeated-rows")
+    kept = keyed.join(others.withColumnRenamed("row", row), row, "left_anti")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-        kept = kept.join(repeated, "_row", "left_anti").unionByName(once)
-    return kept.drop("_row")
+        once = kept.join(repeated, row, "left_semi").dropDuplicates([row])
+        kept = kept.join(repeated, row, "left_anti").unionByName(once)
+    return kept.drop(row)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

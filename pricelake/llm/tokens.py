@@ -15,9 +15,9 @@ MAX_CACHED_WORDS = 600_000
 #: Letters whose lower case and composition do not depend on their neighbours.
 _LATIN_WORD = re.compile("[a-zà-öø-ÿÀ-ÖØ-Þ]+")
 #: A run of marks is a token of its own, unless an apostrophe starts an English ending such as 's or an
-#: accent belongs to the letter before it.
+#: accent belongs to the letter before it. A dotted capital I counts as one: in lower case it ends in an accent.
 _MARKS = r"([^\s\p{L}\p{N}]+)"
-_TIED = r"['\p{M}]"
+_TIED = r"['İ\p{M}]"
 
 
 def byte_characters() -> list[str]:

@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, ids string, start int, key string, node int,
 WORDS = [f"w{i}" for i in range(400)]
 ODD_TEXTS = [
     None, "", " ", "\n", "a", "Ünï  cöde\n\n tail ", "it's we'll don''t 'tis", "x　  y\t", "🙂 é ﬁ İ Σς 12 345",
-    "<|endoftext|> here", "\r\n\x1f end", "The the THE.,!? (a) -- b|c", "word " * 3000, "word " * 3000, "x" * 5000,
+    "<|endoftext|> here", "BELEDİYESİ, ANKARA", "İ! İ'S (İİ) é́, İ-",  "\r\n\x1f end", "The the THE.,!? (a) -- b|c", "word " * 3000, "word " * 3000, "x" * 5000,
 ]
 
 
@@ -160,6 +160,24 @@ def test_rows_with_repeated_or_missing_ids_are_judged_by_their_text(spark):
     assert sorted(good, key=str) == sorted(((i, text) for i, text in rows if text and text != bad), key=str)
 
 
+def test_passages_are_cut_from_the_row_that_holds_them(spark):
+    shared = " ".join(WORDS[:50])
+    rows = [(None, f"first {shared}", "a", 1), (None, "second", "b", 2), (None, f"third {shared} end", "c", 3), (5, f"{shared} x", "d", 4), (5, "y", "e", 5), (5, "y", "e", 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row string, kept int")
+    cut = [tuple(row) for row in repeated_passages.without_repeated_passages(documents).collect()]
+    expected = [(None, "first", "a", 1), rows[1], (None, "third end", "c", 3), (5, "x", "d", 4), rows[4], rows[5]]
+    assert sorted(cut, key=str) == sorted(expected, key=str)
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    one, bad = " ".join(WORDS[:60]), " ".join(WORDS[300:360])
+    schema = "doc_id long, text string, _row string, row int"
+    documents = spark.createDataFrame([(1, one, "a", 1), (2, one, "b", 2), (3, bad, "c", 3)], schema)
+    table = quality.fit([(one, 1), (bad, 0)] * 40)
+    assert sorted(map(tuple, quality.keep_good(documents, table).collect())) == [(1, one, "a", 1), (2, one, "b", 2)]
+    assert sorted(map(tuple, shingle_join.keep_representatives(documents).collect())) == [(1, one, "a", 1), (3, bad, "c", 3)]
+
+
 def test_crowded_clusters_give_the_same_links(spark, monkeypatch):
     documents = frame(spark, near_texts())
     wanted = sorted(shingle_join.join_similar(documents).collect())
@@ -234,6 +252,12 @@ def test_fingerprints_of_lone_and_no_documents(spark):
     assert fingerprints.compare_neighbours(frame(spark, [])).collect() == []
 
 
+def test_fingerprints_of_documents_without_ids(spark):
+    rows = spark.createDataFrame([(2, "abcdef"), (None, "ghijkl"), (1, "mnopqr"), (None, "stuvwx")], "doc_id long, text string")
+    found = {row.edited_sha256 for row in fingerprints.compare_neighbours(rows).collect()}
+    assert found == {hashlib.sha256(text.encode()).hexdigest() for text in ("abcdmn", "mnopgh", "ghijst", "stuvab")}
+
+
 # Addresses and numbers below are made up for the test.
 PERSONAL = [
     "a@b.c_d@e.f x@y ..@a.b.c. a@b@c.d", "1.2.3.4.5.6.7.8.9 256.1.1.1 001.02.3.255 1.2.3", "4111 1111 1111 1111-4 4111-1111-1111-1111 12  34",
