@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.frames import read, saved
+from pricelake.sources.lookups import bounded_broadcast
 
 #: Kinds in reporting order. Starts are tied to the edge of a run of characters, or to the end of the match
 #: before, so a long run is read once; the matches stay the leftmost ones.
@@ -38,6 +39,8 @@ UNSEEN_USES = 1
 #: A word with a capital within a sentence, as names have.
 _NAME = r"(?<=[\p{L}\p{N},;)>\]][\x20]{1,2}|[(<\[])\p{Lu}[\p{L}\p{M}]+"
 _NOT_WORD = r"[^\p{L}\p{M}]+"
+#: Names that are sent to every task, to count them without a shuffle of all words.
+MAX_LISTED_NAMES = 500_000
 #: Items taken together when a long array is read, and characters when a long text is cut.
 _BLOCK = 256
 _CUT = 1024
@@ -178,8 +181,8 @@ def _searched(rows: DataFrame) -> DataFrame:
     return saved(found.select("row_id", "doc_id", "spans", names.alias("names")), "personal-data")
 
 
-def revealing_names(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The names (term) that give away a protected value, and the rows that hold any possible name (row_id, term, n).
+def revealing_names(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The names (term) that give away a protected value.
 
     All counts are of rows of `rows`. Values that stand in the same rows are weighed as one, so a long list of
     addresses costs no more than a single one.
@@ -192,18 +195,23 @@ def revealing_names(rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataF
     together = groups.join(private.select("row", F.explode("names").alias("term")), "row")
     joint = together.groupBy("group", "term").agg(F.count("*").alias("joint")).groupBy("term").agg(F.max("joint").alias("joint"))
     joint = saved(joint, "names-beside-values")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term")
-    holders = rows.select("row_id", words).join(joint.select("term"), "term").groupBy("row_id", "term").agg(F.count("*").alias("n"))
-    holders = saved(holders, "rows-with-names")
-    uses = holders.groupBy("term").agg(F.sum("n").alias("uses"))
+    uses = _words(rows).join(bounded_broadcast(joint.select("term"), MAX_LISTED_NAMES), "term", "left_semi").groupBy("term").agg(F.count("*").alias("uses"))
     missing = -F.log2(F.col("joint") / (F.col("uses") + UNSEEN_USES))
-    return joint.join(uses, "term").where(missing <= MISSING_BITS).select("term"), holders
+    return joint.join(uses, "term").where(missing <= MISSING_BITS).select("term")
+
+
+def _words(rows: DataFrame) -> DataFrame:
+    """The distinct words (term) of each row, in lower case."""
+    return rows.select("row_id", F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term"))
 
 
 def names_by_row(rows: DataFrame, found: DataFrame) -> DataFrame:
     """row_id and the revealing names in that row, for the rows that hold any."""
-    terms, holders = revealing_names(rows, found)
-    return saved(holders.join(terms, "term").groupBy("row_id").agg(F.sort_array(F.collect_set("term")).alias("names")), "revealing-names")
+    terms = saved(revealing_names(rows, found), "revealing-names")
+    if terms.isEmpty():
+        return rows.sparkSession.createDataFrame([], "row_id long, names array<string>")
+    holders = _words(rows).join(bounded_broadcast(terms, MAX_LISTED_NAMES), "term", "left_semi")
+    return saved(holders.groupBy("row_id").agg(F.sort_array(F.collect_set("term")).alias("names")), "rows-with-names")
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

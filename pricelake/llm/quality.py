@@ -9,15 +9,16 @@ frequencies with the weights.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.frames import free_name, map_texts, read, row_key
-from pricelake.llm.words import mix, pair_up, text_bytes, word_hashes, word_spans
+from pricelake.llm.frames import map_texts, read
+from pricelake.llm.words import mix, pair_up, slices, text_bytes, word_hashes, word_spans
 
 TABLE_BITS = 18
 KEEP_FROM = 0.3
@@ -84,17 +85,20 @@ def fit(examples: Iterable[tuple[str, int]], epochs: int = 4, alpha: float = 0.5
     return weights(slice(None))
 
 
+def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The score (0 to 1) of each text without nulls."""
+    grams, first = features(texts)
+    sums = np.concatenate([[0.0], np.cumsum(weights[grams].sum(axis=0, dtype=np.float64))])
+    totals = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
+    return 1 / (1 + np.exp(-np.clip(totals + weights[-1], -30, 30)))
+
+
 def score_texts(documents: DataFrame, table: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and score (0 to 1) of every row; null and empty texts get the score of the bias alone."""
     shared = documents.sparkSession.sparkContext.broadcast(table.astype(np.float32))
 
     def score(texts: pa.Array, doc_id: pa.Array) -> pa.RecordBatch:
-        grams, first = features(texts)
-        weights = shared.value
-        sums = np.concatenate([[0.0], np.cumsum(weights[grams].sum(axis=0, dtype=np.float64))])
-        totals = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)
-        scores = 1 / (1 + np.exp(-np.clip(totals + weights[-1], -30, 30)))
-        return pa.RecordBatch.from_arrays([doc_id, pa.array(scores)], ["doc_id", "score"])
+        return pa.RecordBatch.from_arrays([doc_id, pa.array(scores(texts, shared.value))], ["doc_id", "score"])
 
     return map_texts(documents, F.col(text_col), "doc_id long, score double", score, {"doc_id": F.col(id_col).cast("long")})
 
@@ -127,8 +131,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, table: np.ndarray) -> DataFrame:
-    """The documents that score at least KEEP_FROM, with all their columns; each row is judged by its own text."""
-    row = free_name(documents)
-    keyed = documents.withColumn(row, row_key(F.col("doc_id"), F.col("text")))
-    rejected = score_texts(keyed, table, id_col=row).where(F.col("score") < KEEP_FROM).select(F.col("doc_id").alias(row)).distinct()
-    return keyed.join(rejected, row, "left_anti").drop(row)
+    """The documents that score at least KEEP_FROM, with all their columns; each row is judged by its own text.
+
+    Null texts score as empty ones.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(table.astype(np.float32))
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(place), "")
+            for start, stop in slices(texts):
+                good = scores(texts.slice(start, stop - start), shared.value) >= KEEP_FROM
+                yield batch.slice(start, stop - start).filter(pa.array(good))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -37,6 +37,8 @@ MAX_BANDS = 1_000
 EMPTY_COST = 60.0
 #: Documents whose ids are sent to every task, to pick their texts out without a shuffle.
 MAX_LISTED_DOCUMENTS = 10_000_000
+#: Copies whose keys (8 bytes each) are sent to every task, to drop them without a shuffle of texts.
+MAX_LISTED_ROWS = 1_000_000
 
 #: Nodes of a cluster that meet in one task, and nodes of a cluster that is compared in such blocks.
 BLOCK_NODES = 1_000
@@ -392,7 +394,8 @@ def keep_representatives(documents: DataFrame, words: int = 5, percent: int = 80
     # Rows that repeat both id and text share a key; where they have words, one of them stays.
     repeated = keyed.groupBy(F.col(row).alias("row")).agg(F.count("*").alias("size")).where("size > 1").join(joined, "row", "left_semi")
     repeated = saved(repeated.select(F.col("row").alias(row)), "repeated-rows")
-    kept = keyed.join(others.withColumnRenamed("row", row), row, "left_anti")
+    others = saved(others.withColumnRenamed("row", row), "other-copies")
+    kept = keyed.join(bounded_broadcast(others, MAX_LISTED_ROWS), row, "left_anti")
     if not repeated.isEmpty():
         once = kept.join(repeated, row, "left_semi").dropDuplicates([row])
         kept = kept.join(repeated, row, "left_anti").unionByName(once)
