@@ -125,6 +125,12 @@ def find_cast_failures(bronze: DataFrame) -> DataFrame:
             .where("failed").drop("failed"))
 
 
+def failed_fields() -> F.Column:
+    """The strict fields of a bronze row whose values will not cast, an array that is empty for good rows."""
+    fields = [F.when(parse.cast_failure(parser(F.col(raw)), F.col(raw)), F.lit(raw)) for raw, parser, _ in STRICT_FIELDS]
+    return F.array_compact(F.array(*fields))
+
+
 def normalize_town_names(bronze: DataFrame, town_col: str = "municipio") -> DataFrame:
     """Each distinct raw town spelling (byte for byte) with its join key."""
     return (bronze.select(F.col(town_col).alias("municipio")).where(F.col("municipio").isNotNull())

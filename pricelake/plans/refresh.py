@@ -29,8 +29,9 @@ from pricelake.sources import dimension
 from pricelake.sources.tables import read_table
 
 SILVER_VIEWS = ["stg_ibge_municipios", "stg_anp_precos_semanal", "int_anp_geo_resolvido"]
-GOLD_TABLES = ["mart_preco_medio_uf_semanal", "mart_evolucao_temporal_produto", "mart_dispersao_municipio",
-               "mart_top_anomalias", "mart_margem_revenda_distribuicao"]
+STATE_TABLE, DISPERSION_TABLE, MARGIN_TABLE = (
+    "mart_preco_medio_uf_semanal", "mart_dispersao_municipio", "mart_margem_revenda_distribuicao")
+GOLD_TABLES = [STATE_TABLE, "mart_evolucao_temporal_produto", DISPERSION_TABLE, "mart_top_anomalias", MARGIN_TABLE]
 
 
 def refresh_dimension(landed: DataFrame, dim_root: str, loaded_at: dt.datetime | None = None,
@@ -61,6 +62,7 @@ class Layers:
     dim: DataFrame
     staged: DataFrame
     geo: DataFrame
+    distribution: DataFrame | None
     gold: dict[str, DataFrame]
 
 
@@ -91,7 +93,7 @@ def compute_layers(inputs: WeeklyInputs, distribution: DataFrame | None,
         "mart_top_anomalias": marts.top_anomalies(resolved),
         "mart_margem_revenda_distribuicao": marts.retail_distribution_margin(state_week, distribution),
     }
-    return Layers(dim=dim, staged=staged, geo=geo, gold=gold)
+    return Layers(dim=dim, staged=staged, geo=geo, distribution=distribution, gold=gold)
 
 
 def release(layers: Layers) -> None:
@@ -105,9 +107,12 @@ def publish(layers: Layers, gold_root: str) -> dict[str, str]:
     layers.dim.createOrReplaceTempView("stg_ibge_municipios")
     layers.staged.createOrReplaceTempView("stg_anp_precos_semanal")
     layers.geo.createOrReplaceTempView("int_anp_geo_resolvido")
-    paths = {}
+    spark, paths = layers.geo.sparkSession, {}
     for name, df in layers.gold.items():
         path = f"{gold_root.rstrip('/')}/{name}"
+        if name == MARGIN_TABLE:
+            # From the state mart as stored, so it is not computed again.
+            df = marts.retail_distribution_margin(spark.read.parquet(paths[STATE_TABLE]), layers.distribution)
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
@@ -157,6 +162,24 @@ def publish_layers(spark: SparkSession, root: str, gold_root: str | None = None)
     return _union([views] + tables)
 
 
+def build_and_check(spark: SparkSession, inputs: WeeklyInputs, distribution: DataFrame, out_root: str,
+                    dim: DataFrame | None = None, checked_at: dt.datetime | None = None) -> dict[str, str]:
+    """Build silver and gold under ``out_root``, then run every check on what was stored.
+
+    Failing rows go to ``check_failures``, the report to ``quality_report``; a failed check stops nothing.
+    Returns the paths of the gold tables.
+    """
+    layers, paths = build_layers(spark, inputs, distribution, f"{out_root}/gold", dim=dim, silver_root=f"{out_root}/silver")
+    checks = all_checks(inputs, staged=layers.staged, geo=layers.geo, dim=layers.dim,
+                        state_week=spark.read.parquet(paths[STATE_TABLE]),
+                        dispersion=spark.read.parquet(paths[DISPERSION_TABLE]))
+    failures = quality.store_failures(checks, f"{out_root}/check_failures")
+    stored = [quality.Check(c.name, c.table_name, c.severity, spark.read.parquet(failures[c.name])) for c in checks]
+    quality.quality_report(stored, checked_at=checked_at).write.mode("overwrite").parquet(f"{out_root}/quality_report")
+    release(layers)
+    return paths
+
+
 def full_refresh(spark: SparkSession, root: str, out_root: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Scheduled refresh: dimension, lookups, build, checks with stored failures, report.
 
@@ -166,17 +189,7 @@ def full_refresh(spark: SparkSession, root: str, out_root: str, loaded_at: dt.da
     dim_root = f"{out_root}/dimension"
     refresh_dimension(read_table(spark, root, "municipality_snapshots"), dim_root, at)
     stored_dim = staging.stage_municipalities(dimension.read_dimension_snapshots(spark, dim_root))
-    inputs = weekly_inputs(spark, root)
-    layers, _ = build_layers(spark, inputs, read_table(spark, root, "distribution_prices"),
-                             f"{out_root}/gold", dim=stored_dim, silver_root=f"{out_root}/silver")
-    checks = all_checks(inputs, staged=layers.staged, geo=layers.geo, dim=layers.dim,
-                        state_week=layers.gold["mart_preco_medio_uf_semanal"],
-                        dispersion=layers.gold["mart_dispersao_municipio"])
-    paths = quality.store_failures(checks, f"{out_root}/check_failures")
-    stored = [quality.Check(c.name, c.table_name, c.severity, spark.read.parquet(paths[c.name])) for c in checks]
-    report = quality.quality_report(stored, checked_at=at)
-    report.write.mode("overwrite").parquet(f"{out_root}/quality_report")
-    release(layers)
+    build_and_check(spark, weekly_inputs(spark, root), read_table(spark, root, "distribution_prices"), out_root, stored_dim, at)
     return spark.read.parquet(f"{out_root}/quality_report")
 
 
