@@ -39,11 +39,10 @@ def _is_mark(ch: str) -> bool:
 
 
 @lru_cache(maxsize=None)
-def _fold_table(kind: str) -> tuple[str, str]:
-    """(from, to) strings mapping each BMP character to its decomposed base.
+def _fold_table() -> tuple[str, str]:
+    """(from, to) strings mapping each BMP character to its canonically decomposed base.
 
-    ``kind`` is "NFD" (canonical, for join keys) or "NFKD" (compatibility, for
-    column names). Only characters whose decomposition minus combining marks
+    Only characters whose decomposition minus combining marks
     is exactly one character can be expressed by ``translate``; characters that
     decompose into several base characters (for example Hangul syllables) are
     left alone.
@@ -53,7 +52,7 @@ def _fold_table(kind: str) -> tuple[str, str]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        decomposed = unicodedata.normalize(kind, ch)
+        decomposed = unicodedata.normalize("NFD", ch)
         if decomposed == ch:
             continue
         base = "".join(c for c in decomposed if not _is_mark(c))
@@ -63,9 +62,31 @@ def _fold_table(kind: str) -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=None)
+def _ascii_parts() -> dict[str, str]:
+    """The ASCII characters in the NFKD form of each BMP character beyond ASCII, where there are any."""
+    parts = {}
+    for cp in range(0x80, 0x10000):
+        if not 0xD800 <= cp <= 0xDFFF:
+            ascii_only = unicodedata.normalize("NFKD", chr(cp)).encode("ascii", "ignore").decode()
+            if ascii_only:
+                parts[chr(cp)] = ascii_only
+    return parts
+
+
+def to_ascii(col: Column) -> Column:
+    """NFKD-decompose and drop what is still not ASCII; one character may give several."""
+    parts = _ascii_parts()
+    single = {c: p for c, p in parts.items() if len(p) == 1}
+    text = F.translate(col, "".join(single), "".join(single.values()))
+    longer = F.create_map(*[F.lit(x) for c, p in parts.items() if len(p) > 1 for x in (c, p)])
+    spelt = F.array_join(F.transform(F.split(text, ""), lambda c: F.coalesce(F.when(c > "\x7f", F.element_at(longer, c)), c)), "")
+    return F.regexp_replace(F.when(text.rlike("[^\\x00-\\x7F]"), spelt).otherwise(text), "[^\\x00-\\x7F]", "")
+
+
 def strip_accents(col: Column) -> Column:
     """NFD-decompose and drop combining marks (canonical accent folding)."""
-    src, dst = _fold_table("NFD")
+    src, dst = _fold_table()
     return F.regexp_replace(F.translate(col, src, dst), "\\p{M}", "")
 
 
@@ -103,8 +124,5 @@ def slug(col: Column | str) -> Column:
     Null gives an empty name. Applies to names only, never to values.
     """
     c = F.col(col) if isinstance(col, str) else col
-    src, dst = _fold_table("NFKD")
-    folded = F.translate(strip_whitespace(c), src, dst)
-    ascii_only = F.regexp_replace(folded, "[^\\x00-\\x7F]", "")
-    snake = F.regexp_replace(F.lower(ascii_only), "[^a-z0-9]+", "_")
+    snake = F.regexp_replace(F.lower(to_ascii(strip_whitespace(c))), "[^a-z0-9]+", "_")
     return F.coalesce(F.regexp_replace(snake, "^_+|_+$", ""), F.lit(""))

@@ -20,6 +20,32 @@ from pricelake.sources.lookups import bounded_broadcast
 PRICE = DecimalType(10, 3)
 
 
+STATE_KEYS = ["data_inicial", "data_final", "uf_sigla", "produto"]
+
+
+def state_week_sums(resolved: DataFrame) -> DataFrame:
+    """What the state mart is made of, per week, state and product: counts, exact sums and extremes."""
+    return resolved.groupBy(*STATE_KEYS).agg(
+        *moment_aggs("preco_medio_revenda", "p"),
+        F.min("preco_minimo_revenda").alias("preco_minimo_uf"),
+        F.max("preco_maximo_revenda").alias("preco_maximo_uf"),
+        F.count(F.lit(1)).alias("n_municipios"))
+
+
+def merge_state_week_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The sums of two sets of rows together, without either's rows."""
+    return stored.unionByName(new).groupBy(*STATE_KEYS).agg(
+        *[F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in ("p_n", "p_s1", "p_s2")],
+        F.min("preco_minimo_uf").alias("preco_minimo_uf"), F.max("preco_maximo_uf").alias("preco_maximo_uf"),
+        F.sum("n_municipios").alias("n_municipios"))
+
+
+def state_week_figures(sums: DataFrame) -> DataFrame:
+    """The state mart's columns from its sums."""
+    return sums.select(*STATE_KEYS, mean_from_moments("p").alias("preco_medio_uf"), "preco_minimo_uf", "preco_maximo_uf",
+                       stddev_from_moments("p").alias("desvio_padrao_uf"), "n_municipios")
+
+
 def weekly_state_prices(resolved: DataFrame) -> DataFrame:
     """Per week, state and product: mean of town means, extremes, spread, rows.
 
@@ -27,16 +53,7 @@ def weekly_state_prices(resolved: DataFrame) -> DataFrame:
     sample deviation of those means (null under two values); ``n_municipios``
     counts rows, not distinct towns. Null keys form their own group.
     """
-    return (resolved.groupBy("data_inicial", "data_final", "uf_sigla", "produto")
-            .agg(*moment_aggs("preco_medio_revenda", "p"),
-                 F.min("preco_minimo_revenda").alias("preco_minimo_uf"),
-                 F.max("preco_maximo_revenda").alias("preco_maximo_uf"),
-                 F.count(F.lit(1)).alias("n_municipios"))
-            .select("data_inicial", "data_final", "uf_sigla", "produto",
-                    mean_from_moments("p").alias("preco_medio_uf"),
-                    "preco_minimo_uf", "preco_maximo_uf",
-                    stddev_from_moments("p").alias("desvio_padrao_uf"),
-                    "n_municipios"))
+    return state_week_figures(state_week_sums(resolved))
 
 
 def national_price_series(resolved: DataFrame) -> DataFrame:

@@ -1,31 +1,30 @@
 """Incremental maintenance of the weekly state mart.
 
-Instead of rebuilding, newly landed rows touch a set of (week, state,
-product) groups; only those groups are recomputed from all rows and replace
-their old values. The mart is stored as numbered versions plus a small
-``versions`` table recording each committed version: a new version is
-written whole before it is recorded, so readers keep reading the previous
-version while a merge runs and never see a half-written one.
+The mart is stored as counts, exact sums and extremes per group, so newly landed
+rows are added without reading any earlier ones. It is kept as numbered versions
+plus a small ``versions`` table recording each committed version: a new version
+is written whole before it is recorded, so readers keep reading the previous
+version while a merge runs and never see a half-written one. The record names the
+load, so a load that is run again after a crash is not added twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from pricelake.operators import marts
-from pricelake.plans.landing import read_optional_parquet
-from pricelake.sources.lookups import bounded_broadcast
-
-STATE_MART_KEYS = ["data_inicial", "data_final", "uf_sigla", "produto"]
+from pricelake.sources.tables import read_optional_parquet
 
 VERSIONS_SCHEMA = StructType([
     StructField("version", IntegerType()),
     StructField("path", StringType()),
     StructField("committed_at", TimestampType()),
+    StructField("load_id", StringType()),
 ])
 
 
@@ -41,55 +40,46 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return (top[0].version, top[0].path) if top else None
 
 
-def read_state_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of the mart."""
+def is_merged(spark: SparkSession, root: str, load_id: str) -> bool:
+    """Whether a load is already part of the mart."""
+    versions = read_optional_parquet(spark, _versions_path(root), VERSIONS_SCHEMA)
+    return versions is not None and not versions.where(F.col("load_id") == load_id).isEmpty()
+
+
+def _stored_sums(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_version(spark, root)
     if latest is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(latest[1])
 
 
-def commit_version(spark: SparkSession, root: str, df: DataFrame) -> int:
+def read_state_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The latest committed version of the mart."""
+    return marts.state_week_figures(_stored_sums(spark, root))
+
+
+def commit_version(spark: SparkSession, root: str, df: DataFrame, load_id: str | None = None) -> int:
     """Write ``df`` as the next version, then record it (the commit point)."""
     latest = latest_version(spark, root)
     version = 1 if latest is None else latest[0] + 1
-    path = f"{root.rstrip('/')}/v{version:06d}"
-    df.write.mode("overwrite").parquet(path)
-    record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+    # A crash may have left an unrecorded version of this number, so each attempt has a folder of its own.
+    path = f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    record = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), load_id)],
                                    VERSIONS_SCHEMA)
-    record.write.mode("append").parquet(_versions_path(root))
+    record.coalesce(1).write.mode("append").parquet(_versions_path(root))
     return version
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _touched(new_rows: DataFrame, keys: list[str]) -> DataFrame:
-    return new_rows.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-
+def merge_into_state_mart(spark: SparkSession, root: str, new_resolved: DataFrame, load_id: str | None = None) -> int | None:
+    """Add the resolved rows of one load to the mart, creating it if there is none; returns the new version.
 
-def create_state_mart(spark: SparkSession, root: str, resolved: DataFrame) -> int:
-    """First version of the mart from a full build."""
-    return commit_version(spark, root, marts.weekly_state_prices(resolved))
-
-
-def upsert_state_mart(spark: SparkSession, root: str, all_resolved: DataFrame, new_resolved: DataFrame) -> int:
-    """Recompute the groups touched by ``new_resolved`` from ``all_resolved`` and merge.
-
-    Untouched groups keep their stored values; touched groups are replaced
-    (or inserted). Keys match null-safely, since a null key is a group too.
-    The touched key set has one row per group (bounded by weeks x states x
-    products), so the semi and anti joins against it broadcast once measured
-    small.
+    Only the new rows and the stored sums are read. With a ``load_id`` that is
+    already part of the mart nothing happens and None is returned.
     """
-    touched = bounded_broadcast(_touched(new_resolved, STATE_MART_KEYS).checkpoint())
-    affected = all_resolved.join(touched, _null_safe_keys(all_resolved, touched, STATE_MART_KEYS), "left_semi")
-    recomputed = marts.weekly_state_prices(affected)
-    current = read_state_mart(spark, root)
-    kept = current.join(touched, _null_safe_keys(current, touched, STATE_MART_KEYS), "left_anti")
-    return commit_version(spark, root, kept.unionByName(recomputed))
+    if load_id is not None and is_merged(spark, root, load_id):
+        return None
+    sums = marts.state_week_sums(new_resolved)
+    if latest_version(spark, root) is not None:
+        sums = marts.merge_state_week_sums(_stored_sums(spark, root), sums)
+    return commit_version(spark, root, sums, load_id)

@@ -97,3 +97,24 @@ def test_republished_rows_that_tie_keep_the_greatest_price_first(spark):
     frame = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in columns.items()))
     (kept,) = resolve.dedupe_republished_weeks(frame).collect()
     assert (kept.preco_medio_revenda, kept.uf_sigla, kept.nome_municipio_ibge, kept.data_final) == (Decimal("5.000"), "SP", "B", JAN)
+
+
+def test_state_mart_absorbs_loads_without_their_earlier_rows(spark, tmp_path):
+    from pricelake.operators import marts
+    from pricelake.plans import incremental
+
+    schema = "data_inicial date, data_final date, uf_sigla string, produto string, " + ", ".join(
+        f"{c} decimal(10,3)" for c in ("preco_medio_revenda", "preco_minimo_revenda", "preco_maximo_revenda"))
+
+    def load(*rows):
+        return spark.createDataFrame([(day, day, uf, "GNV", *[p and Decimal(p) for p in prices]) for day, uf, *prices in rows], schema)
+
+    first = load((JAN, "SP", "6", "5", "7"), (JAN, "SP", None, None, None), (JAN, None, "4", "4", "4"))
+    late = load((JAN, "SP", "7", "4.5", "7"), (JAN, None, "5", "3", "4"), (FEB, "RJ", "1", "1", "1"))
+    root = f"{tmp_path}/mart"
+    assert incremental.merge_into_state_mart(spark, root, first, "a") == 1
+    assert incremental.merge_into_state_mart(spark, root, late, "b") == 2
+    assert incremental.merge_into_state_mart(spark, root, late, "b") is None
+    merged = {tuple(r) for r in incremental.read_state_mart(spark, root).collect()}
+    assert merged == {tuple(r) for r in marts.weekly_state_prices(first.union(late)).collect()}
+    assert (JAN, JAN, "SP", "GNV", 6.5, Decimal("4.500"), Decimal("7.000"), pytest.approx(0.5**0.5), 3) in [tuple(r) for r in merged]

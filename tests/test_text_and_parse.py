@@ -74,3 +74,19 @@ def test_strict_parsers_reject_loose_text(spark):
     assert _one(spark, ["22/08/2023", "2023-08-22"], parse.parse_day_first_date)[1] is None
     assert _one(spark, ["6,52", "6.52", "652", "6.520,00", ""], parse.parse_comma_decimal) == \
         [Decimal("6.520"), Decimal("6.520"), Decimal("652.000"), None, None]
+
+
+def test_slug_equals_a_plain_rewriting_for_every_character_of_the_basic_plane(spark):
+    import re
+    import unicodedata
+
+    from pyspark.sql import functions as F
+
+    from pricelake.functions.text import slug
+
+    characters = [chr(cp) for cp in range(0x10000) if not 0xD800 <= cp <= 0xDFFF]
+    rows = spark.createDataFrame([(i, f"a{c}b") for i, c in enumerate(characters)], "i int, raw string")
+    found = {r.i: r.name for r in rows.select("i", slug(F.col("raw")).alias("name")).collect()}
+    for i, c in enumerate(characters):
+        plain = unicodedata.normalize("NFKD", f"a{c}b").encode("ascii", "ignore").decode().lower()
+        assert found[i] == re.sub("[^a-z0-9]+", "_", plain).strip("_"), hex(ord(c))
