@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -400,3 +401,36 @@ def test_empty_tables(spark):
     assert shingle_join.join_similar(none).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert quality.score_texts(none, quality.fit([])).count() == 0
+
+
+LONG = "The story goes on for a while here, with all that was said and done on the day. " * 2
+AROUND = f"<nav><a href=/>Home</a></nav><article><p>{LONG}</p>%s<p>{LONG}</p></article><footer>Imprint</footer>"
+
+
+@pytest.mark.parametrize(("markup", "kept"), [
+    ("<p class='search results'>Searching for oil took the crew four years.</p>", ["Searching for oil took the crew four years."]),
+    ("<p class=social>Social housing is scarce in the city this year.</p>", ["Social housing is scarce in the city this year."]),
+    ('<p title="x>A forgotten quote and "quoted" words.</p>', ['A forgotten quote and "quoted" words.']),
+    ("<p>Press <button>Go</button> or pick <select><option>a</select> now.</p>", ["Press or pick now."]),
+    (f"<div class=reader-responses><p>I liked this.</p><p>{LONG}</p></div>", []),
+    ("<ul><li>milk<li>eggs<li>flour<li>oil</ul>", ["milk", "eggs", "flour", "oil"]),
+    ("<p class=ad>Buy now.</p>", []),
+])
+def test_blocks_within_an_article(markup, kept):
+    assert page_text.main_text(AROUND % markup).split("\n")[1:-1] == kept
+
+
+def test_minimum_cut_corrects_single_blocks():
+    """A linked line alone leans to boilerplate: within a story it stays, in a list of links it goes."""
+    line = "<p><a href=/x>A line with a link</a></p>"
+    block = page_text.read_blocks(AROUND % line)[2]
+    assert page_text.leaning(block, True, {}) < 0
+    assert "A line with a link" in page_text.main_text(AROUND % line)
+    assert "A line with a link" not in page_text.main_text(AROUND % (line * 4))
+
+
+@pytest.mark.parametrize("markup", ["<a ", '<a b="', "<select>", "<!-", "<p>Some words.<p><a href=x>k</a>"])
+def test_broken_markup_takes_linear_time(markup):
+    start = time.monotonic()
+    page_text.main_text(markup * (2_000_000 // len(markup)))
+    assert time.monotonic() - start < 20
