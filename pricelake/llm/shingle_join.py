@@ -280,25 +280,22 @@ def _linked_in_block(percent: int):
         begins = ends - sizes
         crossing = blocks.min() != blocks.max()
         marked = np.zeros(int(tokens.max()) + 1, np.int32)
-        left, right = [], []
+        labels = np.arange(len(sizes))
         for i in range(len(sizes)):
             stop = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
-            if stop <= i + 1:
+            open_pairs = labels[i + 1 : stop] != labels[i]  # nodes that have come together need no further link
+            if crossing:
+                open_pairs &= blocks[i + 1 : stop] != blocks[i]
+            others = np.flatnonzero(open_pairs) + i + 1
+            if not len(others):
                 continue
             own = tokens[begins[i] : ends[i]]
             marked[own] = 1
-            shared = np.add.reduceat(marked[tokens[begins[i + 1] : ends[stop - 1]]], begins[i + 1 : stop] - begins[i + 1])
+            shared = np.add.reduceat(marked[gather(tokens, begins[others], sizes[others])], np.cumsum(sizes[others]) - sizes[others])
             marked[own] = 0
-            alike = 100 * shared >= percent * (sizes[i] + sizes[i + 1 : stop] - shared)
-            if crossing:
-                alike &= blocks[i + 1 : stop] != blocks[i]
-            found = np.flatnonzero(alike) + i + 1
-            left.append(np.full(len(found), i))
-            right.append(found)
-        if not left:
-            return pa.table({"left": pa.array([], pa.int64()), "right": pa.array([], pa.int64())})
-        labels = np.arange(len(sizes))
-        join_labels(labels, np.concatenate(left), np.concatenate(right))
+            alike = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+            if len(alike):
+                labels[np.isin(labels, labels[alike])] = labels[i]
         moved = labels != np.arange(len(sizes))
         return pa.table({"left": nodes[moved], "right": nodes[labels[moved]]})
 
