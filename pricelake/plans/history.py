@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import aliases, fuzzy, history, resolve
+from pricelake.operators import aliases, fuzzy, history, resolve, slips
 from pricelake.operators.resolve import DEDUPED_WEEKS_SQL, RESOLVED_ONLY_SQL
-from pricelake.operators.staging import FLATTENED_MUNICIPALITIES_SQL
-from pricelake.plans.weekly import flatten_municipalities, resolved_prices, resolved_rows, staged_dimension, weekly_inputs
+from pricelake.operators.staging import FLATTENED_MUNICIPALITIES_SQL, STAGED_WEEKLY_PRICES_SQL
+from pricelake.plans.weekly import flatten_municipalities, resolved_prices, resolved_rows, stage_weekly_prices, staged_dimension, weekly_inputs
 from pricelake.session import work_dir
 
 
@@ -89,3 +89,29 @@ UNION ALL
 SELECT l.day, l.before, codigo_ibge, 'moved', e.uf_sigla, l.uf_sigla
 FROM later l JOIN earlier e USING (day, codigo_ibge) WHERE l.uf_sigla <> e.uf_sigla
 """
+
+
+def repair_decimal_slips(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write all staged price rows with misplaced decimal points undone; returns the list of corrections."""
+    found = slips.find_slips(stage_weekly_prices(spark, root))
+    slips.undo_slips(found).write.mode("overwrite").parquet(out or work_dir(spark, "repaired-prices"))
+    return slips.slip_report(found)
+
+
+DECIMAL_SLIPS_SQL = f"""
+WITH staged AS (SELECT * FROM ({STAGED_WEEKLY_PRICES_SQL}) s WHERE produto IS NOT NULL AND data_inicial IS NOT NULL),
+usual AS (SELECT produto, year(data_inicial) AS year, median(preco_medio_revenda::DOUBLE) AS typical_price
+          FROM staged WHERE preco_medio_revenda > 0 GROUP BY ALL),
+cells AS (
+  SELECT s.*, typical_price, unnest([
+    {{'name': 'preco_medio_revenda', 'value': preco_medio_revenda, 'judged': preco_medio_revenda}},
+    {{'name': 'preco_minimo_revenda', 'value': preco_minimo_revenda, 'judged': preco_minimo_revenda}},
+    {{'name': 'preco_maximo_revenda', 'value': preco_maximo_revenda, 'judged': preco_maximo_revenda}},
+    {{'name': 'desvio_padrao_revenda', 'value': desvio_padrao_revenda, 'judged': preco_medio_revenda}}]) AS cell
+  FROM staged s JOIN usual u ON u.produto = s.produto AND u.year = year(s.data_inicial)
+)
+SELECT _source_file, uf_sigla, nome_municipio_raw, data_inicial, produto, cell.name AS column_name, cell.value::DECIMAL(10,3) AS value,
+       typical_price, k::INTEGER AS shift, cell.value::DOUBLE / pow(10.0, k) AS corrected
+FROM cells, range(-8, 9) places(k)
+WHERE k <> 0 AND cell.value IS NOT NULL AND cell.judged::DOUBLE / pow(10.0, k) BETWEEN typical_price * 2 / 3 AND typical_price * 3 / 2
+"""

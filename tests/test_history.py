@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from pricelake.operators import aliases, history, resolve, stations
+from pricelake.operators import aliases, history, resolve, slips, stations
 
 JAN, FEB, MAR, APR = (dt.date(2024, m, 7) for m in range(1, 5))
 
@@ -118,3 +118,42 @@ def test_state_mart_absorbs_loads_without_their_earlier_rows(spark, tmp_path):
     merged = {tuple(r) for r in incremental.read_state_mart(spark, root).collect()}
     assert merged == {tuple(r) for r in marts.weekly_state_prices(first.union(late)).collect()}
     assert (JAN, JAN, "SP", "GNV", 6.5, Decimal("4.500"), Decimal("7.000"), pytest.approx(0.5**0.5), 3) in [tuple(r) for r in merged]
+
+
+def quotes(spark, rows):
+    data = [(station, "SP", "alfa", "GNV", brand, day, price and Decimal(price), f"Posto {station}", "2026-01-01") for station, brand, day, price in rows]
+    return spark.createDataFrame(data, "cnpj_da_revenda string, uf_sigla string, municipio_key string, produto string, bandeira string, "
+                                       "data_da_coleta date, valor_de_venda decimal(10,3), revenda string, _ingested_at string")
+
+
+def test_cheapest_stations_share_places(spark):
+    old, days = JAN - dt.timedelta(28), [JAN - dt.timedelta(i) for i in range(3)]
+    rows = [("a", "X", days[0], "5.10"), ("b", "X", days[1], "5.10"), ("b", "X", days[2], "1"), ("c", "X", days[0], "5.20"), ("c", "X", days[0], "5.30"),
+            ("c", "X", days[0], "5.20"), ("d", "X", old, "1"), ("e", "X", days[0], "0"), ("f", "X", days[0], None)]
+    found = stations.cheapest_stations(quotes(spark, rows)).orderBy("cnpj_da_revenda").collect()
+    assert [(r.cnpj_da_revenda, r.place, float(r.price)) for r in found] == [("a", 1, 5.1), ("b", 1, 5.1), ("c", 3, 5.2)]
+    assert stations.cheapest_stations(quotes(spark, rows).limit(0)).count() == 0
+
+
+def test_station_register_follows_brands(spark):
+    days = [JAN + dt.timedelta(7 * i) for i in range(4)]
+    rows = [("s", "a", days[0], "5"), ("s", "A", days[1], "5"), ("s", "B", days[2], "5"), ("s", "A", days[2], "5"), ("s", "A", days[3], "5"), ("s", None, days[3], "5")]
+    dim = spark.createDataFrame([("SP", "alfa", 1), ("SP", "alfa", 2)], "uf_sigla string, nome_municipio_normalizado string, codigo_ibge long")
+    names = spark.createDataFrame([("SP", "alfa", 7)], "uf_sigla string, nome_anp_normalizado string, codigo_ibge long")
+    found = stations.station_register(quotes(spark, rows), dim, names).orderBy("valid_from").collect()
+    assert [(r.bandeira, r.valid_from, r.valid_to, r.last_seen, r.codigo_ibge) for r in found] == [
+        ("A", days[0], days[2] - dt.timedelta(1), days[1], None), ("B", days[2], days[3] - dt.timedelta(1), days[2], None), ("A", days[3], None, days[3], None)]
+    assert {r.codigo_ibge for r in stations.station_register(quotes(spark, rows), dim.limit(0), names).collect()} == {7}
+
+
+def test_decimal_slips_are_undone(spark):
+    prices = ["5.4", "5.4", "5.4", "54.2", "10.8", "0.54", None]
+    data = [("f", "SP", "ALFA", JAN, "GNV", *[price and Decimal(price)] * 3, Decimal("0.5")) for price in prices]
+    staged = spark.createDataFrame(data, "_source_file string, uf_sigla string, nome_municipio_raw string, data_inicial date, produto string, preco_medio_revenda "
+                                         "decimal(10,3), preco_minimo_revenda decimal(10,3), preco_maximo_revenda decimal(10,3), desvio_padrao_revenda decimal(10,3)")
+    found = slips.find_slips(staged)
+    report = [(r.column_name, float(r.value), r.shift, round(r.corrected, 9)) for r in slips.slip_report(found).collect()]
+    wanted = [(name, value, shift, fixed) for value, shift, fixed in ((54.2, 1, 5.42), (0.54, -1, 5.4)) for name in slips.PRICES]
+    assert sorted(report) == sorted([*wanted, (slips.DEVIATION, 0.5, 1, 0.05), (slips.DEVIATION, 0.5, -1, 5.0)])
+    mended = [r.preco_medio_revenda for r in slips.undo_slips(found).collect()]
+    assert sorted(map(str, mended)) == sorted(["5.400"] * 4 + ["5.420", "10.800", "None"])
