@@ -97,3 +97,47 @@ def municipality_changes(flat: DataFrame) -> DataFrame:
         change("renamed", both & ~F.col("earlier.nome_municipio").eqNullSafe(F.col("later.nome_municipio")), "nome_municipio"),
         change("moved", both & (F.col("earlier.uf_sigla") != F.col("later.uf_sigla")), "uf_sigla")))
     return compared.select(F.col("day").alias("snapshot_date"), "previous_snapshot", "codigo_ibge", F.inline(changes))
+
+
+def mart_release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Groups of the state mart that one release has and the other lacks, or whose price or number of towns differs."""
+    keys = ["data_inicial", "data_final", "uf_sigla", "produto"]
+    figures = F.struct(F.col("preco_medio_uf").alias("price"), F.col("n_municipios").alias("rows"))
+    both = old.select(*keys, figures.alias("old"), F.lit(None).cast("struct<price:double,rows:bigint>").alias("new")).unionByName(
+        new.select(*keys, F.lit(None).cast("struct<price:double,rows:bigint>").alias("old"), figures.alias("new")))
+    price_differs = ~F.col("old.price").eqNullSafe(F.col("new.price")) & (F.coalesce(F.abs(F.col("old.price") - F.col("new.price")), F.lit(1.0)) > 1e-6)
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when((F.col("old.rows") != F.col("new.rows")) | price_differs, "revised"))
+    return (both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new")).withColumn("change", change)
+            .where(F.col("change").isNotNull())
+            .select(*keys, "change", F.col("old.price").alias("old_price"), F.col("old.rows").alias("old_rows"),
+                    F.col("new.price").alias("new_price"), F.col("new.rows").alias("new_rows")))
+
+
+def price_coordination_screen(weeks: DataFrame, distribution: DataFrame) -> DataFrame:
+    """Per town and product, how the margin over wholesale moves with the spread of the stations' prices.
+
+    A rank correlation near -1 says that margins grow when prices move closer together. Ratios are exact decimals
+    before they are rounded, so equal weeks tie; a town has one row per week and product, so its windows stay small.
+    """
+    wholesale = (distribution.where(F.col("preco_medio_distribuicao") > 0).select("data_inicial", "uf_sigla", "produto", "preco_medio_distribuicao")
+                 .distinct().groupBy("data_inicial", "uf_sigla", "produto")
+                 .agg(F.count("*").alias("quotes"), F.sum("preco_medio_distribuicao").cast("decimal(12,3)").alias("paid")))
+    price, deviation = F.col("preco_medio_revenda"), F.col("desvio_padrao_revenda")
+    surveyed = weeks.where((price > 0) & deviation.isNotNull() & (F.col("numero_postos_pesquisados") > 1))
+    paid = F.col("paid")
+    ratios = surveyed.join(wholesale, ["data_inicial", "uf_sigla", "produto"]).select(
+        "codigo_ibge", "produto",
+        F.round((price * F.col("quotes").cast("decimal(5,0)") - paid) / paid, 4).cast("double").alias("margin"),
+        F.round(deviation.cast("decimal(10,3)") / price, 4).cast("double").alias("dispersion"))
+
+    def mean_rank(name: str) -> F.Column:
+        group = Window.partitionBy("codigo_ibge", "produto")
+        return F.rank().over(group.orderBy(name)) + (F.count("*").over(Window.partitionBy("codigo_ibge", "produto", name)) - 1) / 2
+
+    varied = (F.min("margin") < F.max("margin")) & (F.min("dispersion") < F.max("dispersion"))
+    return (ratios.withColumn("margin_rank", mean_rank("margin")).withColumn("dispersion_rank", mean_rank("dispersion"))
+            .groupBy("codigo_ibge", "produto")
+            .agg(F.count("*").alias("weeks"), F.percentile("margin", F.lit(0.5)).alias("median_margin"),
+                 F.percentile("dispersion", F.lit(0.5)).alias("median_dispersion"),
+                 F.when(varied, F.round(F.corr("margin_rank", "dispersion_rank"), 4)).alias("rank_correlation")))

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.operators import aliases, fuzzy, history, resolve, slips
+from pricelake.functions import parse
+from pricelake.operators import aliases, fuzzy, history, marts, resolve, slips
 from pricelake.operators.resolve import DEDUPED_WEEKS_SQL, RESOLVED_ONLY_SQL
 from pricelake.operators.staging import FLATTENED_MUNICIPALITIES_SQL, STAGED_WEEKLY_PRICES_SQL
 from pricelake.plans.weekly import flatten_municipalities, resolved_prices, resolved_rows, stage_weekly_prices, staged_dimension, weekly_inputs
 from pricelake.session import work_dir
+from pricelake.sources.tables import read_table
+
+#: First moment that the earlier release of the marts no longer holds.
+RELEASE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def extend_town_aliases(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -115,3 +123,61 @@ SELECT _source_file, uf_sigla, nome_municipio_raw, data_inicial, produto, cell.n
 FROM cells, range(-8, 9) places(k)
 WHERE k <> 0 AND cell.value IS NOT NULL AND cell.judged::DOUBLE / pow(10.0, k) BETWEEN typical_price * 2 / 3 AND typical_price * 3 / 2
 """
+
+
+def mart_release_changes(spark: SparkSession, root: str, moment: dt.datetime = RELEASE) -> DataFrame:
+    """What later loads and town lists changed in the state mart, against its release at `moment`."""
+    inputs = weekly_inputs(spark, root)
+    earlier = replace(inputs, bronze=inputs.bronze.where(parse.parse_instant("_ingested_at") < F.lit(moment)),
+                      snapshots=inputs.snapshots.where(F.col("snapshot_date") < F.lit(moment.date())))
+    return history.mart_release_changes(marts.weekly_state_prices(resolved_prices(earlier)), marts.weekly_state_prices(resolved_prices(inputs)))
+
+
+MART_RELEASE_CHANGES_SQL = f"""
+WITH old AS (
+  WITH weekly_prices_raw AS (SELECT * FROM main.weekly_prices_raw WHERE CAST(_ingested_at AS TIMESTAMPTZ) < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+       municipality_snapshots AS (SELECT * FROM main.municipality_snapshots WHERE snapshot_date < DATE '2026-07-01')
+  SELECT * FROM ({marts.WEEKLY_STATE_PRICES_SQL}) m
+), new AS (SELECT * FROM ({marts.WEEKLY_STATE_PRICES_SQL}) m)
+SELECT coalesce(n.data_inicial, o.data_inicial) AS data_inicial, coalesce(n.data_final, o.data_final) AS data_final,
+       coalesce(n.uf_sigla, o.uf_sigla) AS uf_sigla, coalesce(n.produto, o.produto) AS produto,
+       CASE WHEN o.n_municipios IS NULL THEN 'added' WHEN n.n_municipios IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       o.preco_medio_uf AS old_price, o.n_municipios AS old_rows, n.preco_medio_uf AS new_price, n.n_municipios AS new_rows
+FROM old o FULL JOIN new n ON hash(o.data_inicial, o.data_final, o.uf_sigla, o.produto) = hash(n.data_inicial, n.data_final, n.uf_sigla, n.produto)
+WHERE o.n_municipios IS DISTINCT FROM n.n_municipios OR (o.preco_medio_uf IS NULL) <> (n.preco_medio_uf IS NULL)
+   OR abs(o.preco_medio_uf - n.preco_medio_uf) > 0.000001
+"""
+
+
+def price_coordination_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Towns whose margins grow when their stations' prices move closer together."""
+    weeks = resolve.dedupe_republished_weeks(resolved_rows(weekly_inputs(spark, root)))
+    return history.price_coordination_screen(weeks, read_table(spark, root, "distribution_prices"))
+
+
+def _rounded_ratio_sql(part: str, whole: str) -> str:
+    """Quotient of two whole numbers to four places, half away from zero, in whole numbers throughout."""
+    return f"sign({part}) * ((2 * abs({part}) * 10000 + {whole}) // (2 * {whole})) / 10000.0"
+
+
+PRICE_COORDINATION_SQL = f"""
+WITH wholesale AS (
+  SELECT data_inicial, uf_sigla, produto, count(DISTINCT preco_medio_distribuicao) AS n,
+         sum(DISTINCT preco_medio_distribuicao * 1000)::BIGINT AS paid
+  FROM distribution_prices WHERE preco_medio_distribuicao > 0 GROUP BY ALL
+), weeks AS (
+  SELECT codigo_ibge, produto, (preco_medio_revenda * 1000)::BIGINT * n - paid AS gain, paid,
+         (desvio_padrao_revenda * 1000)::BIGINT AS deviation, (preco_medio_revenda * 1000)::BIGINT AS price
+  FROM ({DEDUPED_WEEKS_SQL}) d JOIN wholesale w USING (data_inicial, uf_sigla, produto)
+  WHERE preco_medio_revenda > 0 AND desvio_padrao_revenda IS NOT NULL AND numero_postos_pesquisados > 1
+), ratios AS (
+  SELECT codigo_ibge, produto, {_rounded_ratio_sql('gain', 'paid')} AS margin, {_rounded_ratio_sql('deviation', 'price')} AS dispersion FROM weeks
+), ranks AS (
+  SELECT *, rank() OVER (PARTITION BY codigo_ibge, produto ORDER BY margin) + count(*) OVER (PARTITION BY codigo_ibge, produto, margin) / 2.0 AS a,
+         rank() OVER (PARTITION BY codigo_ibge, produto ORDER BY dispersion) + count(*) OVER (PARTITION BY codigo_ibge, produto, dispersion) / 2.0 AS b
+  FROM ratios
+)
+SELECT codigo_ibge, produto, count(*) AS weeks, median(margin)::DOUBLE AS median_margin, median(dispersion)::DOUBLE AS median_dispersion,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN round(corr(a, b), 4) END AS rank_correlation
+FROM ranks GROUP BY ALL
+"""

@@ -157,3 +157,23 @@ def test_decimal_slips_are_undone(spark):
     assert sorted(report) == sorted([*wanted, (slips.DEVIATION, 0.5, 1, 0.05), (slips.DEVIATION, 0.5, -1, 5.0)])
     mended = [r.preco_medio_revenda for r in slips.undo_slips(found).collect()]
     assert sorted(map(str, mended)) == sorted(["5.400"] * 4 + ["5.420", "10.800", "None"])
+
+
+def test_release_changes_name_what_later_loads_did(spark):
+    schema = "data_inicial date, data_final date, uf_sigla string, produto string, preco_medio_uf double, n_municipios long"
+    old = spark.createDataFrame([(JAN, FEB, "SP", "A", 5.0, 2), (JAN, FEB, None, "B", 5.0, 2), (JAN, FEB, "SP", "C", None, 1), (JAN, FEB, "SP", "D", 5.0, 1)], schema)
+    new = spark.createDataFrame([(JAN, FEB, "SP", "A", 5.0000001, 2), (JAN, FEB, None, "B", 5.0, 3), (JAN, FEB, "SP", "C", 4.0, 1), (JAN, FEB, "SP", "E", 5.0, 1)], schema)
+    found = history.mart_release_changes(old, new).orderBy("produto").collect()
+    assert [(r.produto, r.change, r.old_rows, r.new_price) for r in found] == [("B", "revised", 2, 5.0), ("C", "revised", 1, 4.0), ("D", "removed", 1, None), ("E", "added", None, 5.0)]
+    assert history.mart_release_changes(new, new).isEmpty()
+
+
+def test_margins_that_grow_as_prices_close_up(spark):
+    rows = [(JAN, 1, "1.1", "0.033"), (FEB, 1, "1.2", "0.024"), (MAR, 1, "1.3", "0.013"), (JAN, 2, "1.1", "0.011"), (APR, 2, "1.1", "0.011")]
+    surveyed = spark.createDataFrame([(day, "SP", "GNV", town, Decimal(price), Decimal(spread), 5) for day, town, price, spread in rows],
+                                     "data_inicial date, uf_sigla string, produto string, codigo_ibge long, preco_medio_revenda decimal(10,3), "
+                                     "desvio_padrao_revenda decimal(10,3), numero_postos_pesquisados int")
+    paid = [(day, "SP", "GNV", Decimal(price)) for day in (JAN, FEB, MAR) for price in ("0.9", "1.1", "1.1", "0")]
+    wholesale = spark.createDataFrame(paid, "data_inicial date, uf_sigla string, produto string, preco_medio_distribuicao decimal(10,3)")
+    found = history.price_coordination_screen(surveyed, wholesale).orderBy("codigo_ibge").collect()
+    assert [tuple(r) for r in found] == [(1, "GNV", 3, 0.2, 0.02, -1.0), (2, "GNV", 1, 0.1, 0.01, None)]
