@@ -42,18 +42,23 @@ def survey_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*map(column, ROW_COLUMNS))
 
 
-def set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows that staging could not type, with the fields at fault; returns the other rows."""
+def set_aside(rows: DataFrame, path: str, kept_path: str) -> DataFrame:
+    """Store the rows that staging could not type, with the fields at fault; returns the other rows.
+
+    The other rows are stored as well: Spark may merge a filter on a staged value with the one that tells the
+    rows apart, and would then type, and fail on, the very rows that are set aside.
+    """
     judged = rows.withColumn("failed_fields", staging.failed_fields())
     judged.where(F.size("failed_fields") > 0).write.mode("overwrite").parquet(path)
-    return judged.where(F.size("failed_fields") == 0).drop("failed_fields")
+    judged.where(F.size("failed_fields") == 0).drop("failed_fields").write.mode("overwrite").parquet(kept_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(kept_path)
 
 
 def weekly_update(spark: SparkSession, files: DataFrame, root: str, out_root: str, log_root: str) -> DataFrame:
     """Land ``files`` and refresh everything that depends on bronze; returns the weekly state prices.
 
     ``root`` holds the earlier bronze and the lookups. Under ``out_root`` stay
-    ``bronze`` (the files landed by this job so far), ``set_aside``, ``silver``,
+    ``bronze`` (the files landed by this job so far), ``set_aside``, ``survey_rows``, ``silver``,
     ``gold``, ``check_failures`` and ``quality_report``. The log tells which files
     are loaded, so a second run lands nothing and gives the same rows.
     """
@@ -62,6 +67,6 @@ def weekly_update(spark: SparkSession, files: DataFrame, root: str, out_root: st
     rows = survey_rows(inputs.bronze)
     if not bronze.landed_files(spark, f"{out_root}/bronze").isEmpty():
         rows = rows.unionByName(survey_rows(bronze.scan_bronze(spark, f"{out_root}/bronze", WEEKLY_FEED)))
-    inputs = replace(inputs, bronze=set_aside(rows, f"{out_root}/set_aside"))
+    inputs = replace(inputs, bronze=set_aside(rows, f"{out_root}/set_aside", f"{out_root}/survey_rows"))
     gold = refresh.build_and_check(spark, inputs, read_table(spark, root, "distribution_prices"), out_root)
     return spark.read.parquet(gold[refresh.STATE_TABLE])
