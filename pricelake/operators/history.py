@@ -131,13 +131,19 @@ def price_coordination_screen(weeks: DataFrame, distribution: DataFrame) -> Data
         F.round((price * F.col("quotes").cast("decimal(5,0)") - paid) / paid, 4).cast("double").alias("margin"),
         F.round(deviation.cast("decimal(10,3)") / price, 4).cast("double").alias("dispersion"))
 
+    group = Window.partitionBy("codigo_ibge", "produto")
+
     def mean_rank(name: str) -> F.Column:
-        group = Window.partitionBy("codigo_ibge", "produto")
         return F.rank().over(group.orderBy(name)) + (F.count("*").over(Window.partitionBy("codigo_ibge", "produto", name)) - 1) / 2
 
-    varied = (F.min("margin") < F.max("margin")) & (F.min("dispersion") < F.max("dispersion"))
-    return (ratios.withColumn("margin_rank", mean_rank("margin")).withColumn("dispersion_rank", mean_rank("dispersion"))
+    def varies(name: str) -> F.Column:
+        return F.min(name).over(group) < F.max(name).over(group)
+
+    # Without ranks the correlation is null; over constant ones it would divide by zero.
+    return (ratios.withColumn("varied", varies("margin") & varies("dispersion"))
+            .withColumn("margin_rank", F.when(F.col("varied"), mean_rank("margin")))
+            .withColumn("dispersion_rank", F.when(F.col("varied"), mean_rank("dispersion")))
             .groupBy("codigo_ibge", "produto")
             .agg(F.count("*").alias("weeks"), F.percentile("margin", F.lit(0.5)).alias("median_margin"),
                  F.percentile("dispersion", F.lit(0.5)).alias("median_dispersion"),
-                 F.when(varied, F.round(F.corr("margin_rank", "dispersion_rank"), 4)).alias("rank_correlation")))
+                 F.round(F.corr("margin_rank", "dispersion_rank"), 4).alias("rank_correlation")))

@@ -177,3 +177,15 @@ def test_margins_that_grow_as_prices_close_up(spark):
     wholesale = spark.createDataFrame(paid, "data_inicial date, uf_sigla string, produto string, preco_medio_distribuicao decimal(10,3)")
     found = history.price_coordination_screen(surveyed, wholesale).orderBy("codigo_ibge").collect()
     assert [tuple(r) for r in found] == [(1, "GNV", 3, 0.2, 0.02, -1.0), (2, "GNV", 1, 0.1, 0.01, None)]
+
+
+def test_constant_margins_or_spreads_have_no_rank_correlation(spark):
+    # Town 1 keeps its price, town 2 its spread; town 3 varies in both.
+    rows = [(JAN, 1, "1.1", "0.011"), (FEB, 1, "1.1", "0.022"), (JAN, 2, "1", "0.01"), (FEB, 2, "2", "0.02"), (JAN, 3, "1.1", "0.011"), (FEB, 3, "1.2", "0.024")]
+    surveyed = spark.createDataFrame([(day, "SP", "GNV", town, Decimal(price), Decimal(spread), 5) for day, town, price, spread in rows],
+                                     "data_inicial date, uf_sigla string, produto string, codigo_ibge long, preco_medio_revenda decimal(10,3), "
+                                     "desvio_padrao_revenda decimal(10,3), numero_postos_pesquisados int")
+    wholesale = spark.createDataFrame([(day, "SP", "GNV", Decimal(1)) for day in (JAN, FEB)],
+                                      "data_inicial date, uf_sigla string, produto string, preco_medio_distribuicao decimal(10,3)")
+    found = history.price_coordination_screen(surveyed, wholesale).orderBy("codigo_ibge").collect()
+    assert [(r.weeks, r.rank_correlation) for r in found] == [(2, None), (2, None), (2, 1.0)]
