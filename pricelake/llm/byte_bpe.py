@@ -11,6 +11,7 @@ import base64
 import re
 import struct
 from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WIDE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}][\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 #: A chunk that the pattern takes as a whole.
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-MAX_CACHED_CHUNKS = 700_000
-#: Bytes of text encoded at once; a word repeated among them is looked up once.
-SLICE = 12_000_000
+#: Remembered chunks take about 250 bytes each, in every Python worker.
+MAX_CACHED_CHUNKS = 200_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -76,16 +76,20 @@ class ByteBpe:
     """Encoder and decoder of one rank file. Chunks between spaces are encoded once and remembered."""
 
     def __init__(self, path: str):
-        import sentencepiece
-
         self.tokens = read_ranks(path)
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self._characters = dict(enumerate(byte_characters()))
         self._split = regex.compile(PATTERN).findall
         self._known: dict[str, bytes] = {}
         self._sizes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
         self._bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
 
+    @cached_property
+    def _processor(self):
+        """The merging part, loaded by workers that encode; decoding needs the tokens alone."""
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
+
     def _learn(self, chunks: list[str]) -> None:
         known, split, compound, fresh = self._known, self._split, [], []
         for chunk in chunks:
@@ -159,7 +163,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, id_col: str = "doc_id",
         ids, bounds = byte_bpe(ranks_path).encode(texts)
         return pa.RecordBatch.from_arrays([doc_id, list_array(pa.array(ids), bounds)], ["doc_id", "ids"])
 
-    return map_texts(documents, F.col(text_col), "doc_id long, ids array<int>", encode, {"doc_id": F.col(id_col).cast("long")}, SLICE)
+    return map_texts(documents, F.col(text_col), "doc_id long, ids array<int>", encode, {"doc_id": F.col(id_col).cast("long")})
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

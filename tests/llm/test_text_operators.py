@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelake.llm import byte_bpe, fingerprints, packing, page_text, personal_data, quality, repeated_passages, shingle_join, token_matrices
@@ -434,3 +435,11 @@ def test_broken_markup_takes_linear_time(markup):
     start = time.monotonic()
     page_text.main_text(markup * (2_000_000 // len(markup)))
     assert time.monotonic() - start < 20
+
+
+def test_decoding_needs_no_encoder():
+    codec = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ids = np.array([codec.tokens.index(token) for token in (b"a", b" b", b"a")])
+    assert codec.decode(ids).tobytes() == b"a ba"
+    assert "_processor" not in vars(codec)
+    assert codec.encode(pa.array(["a b"]))[0].tolist() == ids[:2].tolist()
