@@ -31,6 +31,8 @@ from pricelake.llm.tokens import gather
 from pricelake.llm.words import mix, pair_up, text_bytes, window_hashes, word_hashes, word_spans
 from pricelake.sources.lookups import bounded_broadcast
 
+#: Bytes of text whose shingles a task holds at once.
+SLICE = 1_500_000
 #: More bands than any size needs.
 MAX_BANDS = 1_000
 #: Cost of an empty segment, which many others share, in signatures.
@@ -276,6 +278,7 @@ def _linked_in_block(percent: int):
         order = np.argsort(sizes, kind="stable")
         sizes, nodes, blocks = sizes[order], rows["node"].to_numpy()[order], rows["block"].to_numpy()[order]
         _, tokens = np.unique(grams.take(pa.array(order)).flatten().to_numpy(), return_inverse=True)
+        tokens = tokens.astype(np.int32)
         ends = np.cumsum(sizes)
         begins = ends - sizes
         crossing = blocks.min() != blocks.max()
@@ -355,15 +358,15 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80, id_col
         return rows.filter(pa.array(_nodes(grams, bounds) == node.to_numpy()))
 
     text = F.col("text")
-    described = saved(map_texts(rows, text, "doc_id long, n_shingles long, node long, sketch binary", describe, {"doc_id": F.col("doc_id")}), "shingle-counts")
-    told = repeats.tell_owners(map_texts(rows, text, repeats.SCHEMA, sign, {}), distinct=True)
+    described = saved(map_texts(rows, text, "doc_id long, n_shingles long, node long, sketch binary", describe, {"doc_id": F.col("doc_id")}, SLICE), "shingle-counts")
+    told = repeats.tell_owners(map_texts(rows, text, repeats.SCHEMA, sign, {}, SLICE), distinct=True)
     members = saved(told.select(F.explode("found").alias("signature"), F.col("owner").alias("node")).distinct(), "shared-segments")
     speakers = described.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("sketch").alias("sketch")
     )
     compared = saved(speakers.join(members.select("node").distinct(), "node", "left_semi"), "compared-documents")
     texts = rows.join(bounded_broadcast(compared.select("doc_id", "node"), MAX_LISTED_DOCUMENTS), "doc_id").select("text", "node")
-    sets = map_texts(texts, text, "node long, grams array<long>", collect, {"node": F.col("node")})
+    sets = map_texts(texts, text, "node long, grams array<long>", collect, {"node": F.col("node")}, SLICE)
     components = similar_nodes(members, compared.drop("doc_id"), sets, percent)
     grouped = described.where("n_shingles > 0").drop("sketch").withColumn("class", F.col("node"))
     if components is not None:

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_CACHED_WORDS = 600_000
+#: Workers keep their words between tasks, also while they run other work.
+MAX_CACHED_WORDS = 200_000
 
 #: Letters whose lower case and composition do not depend on their neighbours.
 _LATIN_WORD = re.compile("[a-zà-öø-ÿÀ-ÖØ-Þ]+")
